@@ -1,0 +1,6 @@
+"""Streaming entry points.
+
+The split works on a restored, complete snapshot: a row's fate depends on the
+whole ownership graph (a repricing header is judged by all of its lines), so the
+job is a batch job by design.  Nothing here runs as a stream.
+"""
