@@ -27,12 +27,16 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir)."""
+    """The cluster-wide folder jobs write under.
+
+    This is ``spark.checkpoint.dir`` (or the context's checkpoint folder);
+    without one, a ``_tenantcut`` folder in the session's warehouse.
+    """
     d = spark.sparkContext.getCheckpointDir()
     if not d:
         d = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not d:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder so jobs have somewhere to write")
+        d = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_tenantcut"
     return d.rstrip("/")
 
 
