@@ -159,8 +159,157 @@ SNAPSHOT = Manifest(
 )
 
 
+# ---------------------------------------------------------------- the complete CRM database
+
+PRICE_CATEGORIES = ("accessories", "glasses", "lenses", "sunglasses")
+
+# Tables the target application does not use: emptied, schema kept.
+EMPTIED_CATALOGUES = (
+    "franchisestypes_packageordercategories",
+    "cldiameters",
+    "clradiuses",
+    "orderspaymentssubtypes",
+    "package_order_categories",
+    "suppliers_integration_settings",
+    "wholesale_clients",
+)
+
+# Tables owned through their own department column.
+OWN_DEPARTMENT = {
+    "access_journal": "department_id",
+    "registry_records_settings": "department_id",
+    "versions_browsers": "department_id",
+    "cancellations": "department",
+    "revisions": "department",
+    "reevaluationgoods": "dept_id",
+    "orderstosuppliers": "department_id",
+    "goods": "location",
+    "shop_orders": "department",
+    "newsdepartments": "department_id",
+    "departmentssettings": "department_id",
+    "legalentitiesdepartments": "department_id",
+    "legalentityrules": "department_id",
+}
+
+# Line and comment tables owned through the department of their document.
+DOCUMENT_LINES = {
+    "cancellationsgoods": ("cancellation_id", "cancellations", "department"),
+    "revisionscomments": ("revision_id", "revisions", "department"),
+    "revisionsusers": ("revision_id", "revisions", "department"),
+    "revisionsgoods": ("revision_id", "revisions", "department"),
+    "revisionsaccessories": ("revision_id", "revisions", "department"),
+    "revisionsglasses": ("revision_id", "revisions", "department"),
+    "revisionslenses": ("revision_id", "revisions", "department"),
+    "revisionssunglasses": ("revision_id", "revisions", "department"),
+    "orderstosupplierscomments": ("ordertosupplier_id", "orderstosuppliers", "department_id"),
+    "orderstosuppliersgoods": ("ordertosupplier_id", "orderstosuppliers", "department_id"),
+    "returnedgoods": ("return_id", "returns", "department"),
+    "servicesreturns": ("return_id", "returns", "department"),
+    "newsusers": ("user_id", "users", "department_id"),
+}
+
+# Tables owned through the department of their order.
+ORDER_DEPENDANTS = (
+    "medicalchartinstances",
+    "returns",
+    "orderspaymentssubsections",
+    "orderspaymentssections",
+    "orderspayments",
+    "orderscomments",
+    "ordersframes",
+    "cancelledordersgoods",
+    "expectedlenses",
+    "expectedglasses",
+    "applieddiscounts",
+    "services",
+    "prescriptions",
+)
+
+# Product subtype tables sharing their primary key with goods.
+PRODUCT_SUBTYPES = ("accessories", "glasses", "lenses", "sunglasses")
+
+# Tables whose user column is handed to the system user when it names foreign staff.
+USER_HISTORY = {
+    "orderscomments": ("user_id", None),
+    "orderstosupplierscomments": ("user_id", None),
+    "supplies": ("user_id", None),
+    "services": ("employee", "employee IS NOT NULL"),
+}
+
+
+def _full_steps() -> dict[str, tuple]:
+    steps: dict[str, list] = {}
+
+    def add(table: str, *new) -> None:
+        steps.setdefault(table, []).extend(new)
+
+    for cat in PRICE_CATEGORIES:
+        add(f"{cat}prices", PruneByEntitlement(f"franchisestypes_{cat}prices"))
+        add(f"franchisestypes_{cat}prices", Empty())
+    for t in EMPTIED_CATALOGUES:
+        add(t, Empty())
+    add("cities", DeleteWhere(f"city = '{REMOVED_CITY}'"))
+    for t, (fk, parent, dept) in DOCUMENT_LINES.items():
+        add(t, Prune(through(fk, parent, by_department(dept))))
+    for t, dept in OWN_DEPARTMENT.items():
+        add(t, Prune(by_department(dept)))
+    add("reevaluation", PruneByChildren("reevaluationgoods", "reeval_id", by_department("dept_id")))
+    for t in ORDER_DEPENDANTS:
+        add(t, Prune(ORDER_PATH))
+    add("servicestypes_groups", Prune(through("servicetype", "servicestypes", by_tenant("franchise_id"))))
+    add("servicestypes", Prune(by_tenant("franchise_id")), Assign({"franchise_id": None}))
+    add("discountsdepartments", Prune(through("discount_id", "discounts", by_tenant("franchise"))))
+    add("discountsdetalizations", Prune(through("common_discount", "discounts", by_tenant("franchise"))))
+    add("discounts", Prune(by_tenant("franchise")), Assign({"franchise": None}))
+    for t in PRODUCT_SUBTYPES:
+        add(t, Prune(through("id", "goods", by_department("location"))))
+    add("supplies", Prune(by_department("department")))
+    add("client_notes", Prune(through("client_id", "client_cards", by_tenant("franchise"))))
+    add("client_cards", Prune(by_tenant("franchise"), only_if=f"id <> {ANONYMOUS_CLIENT}"), Assign({"franchise": None}))
+    for t, (column, condition) in USER_HISTORY.items():
+        add(t, Remap(through(column, "users", USER_PATH), SYSTEM_USER, condition))
+    add(
+        "users",
+        Prune(USER_PATH, only_if=f"id NOT IN ({SYSTEM_USER}, {DEFAULT_ADMIN})"),
+        Assign({"datasource": APP_NAME}),
+        Rehome(SENTINEL_USERS, "department_id", "departments", "franchise", where=f"department_type = '{OFFICE}'"),
+        Assign({"can_login_without_certificate": True}),
+    )
+    add("departments", Prune(by_tenant("franchise"), only_if=f"department_type <> '{WORKSHOP}'"), Assign({"franchise": None}))
+    add("franchise", Empty())
+    add("franchisetypes", Empty())
+    add("innersettings", OverrideSettings(SETTINGS_OFF))
+    return {t: tuple(v) for t, v in steps.items()}
+
+
+FULL_STEPS = _full_steps()
+
+FULL_REFERENCES = COPY_REFERENCES + tuple(
+    Reference(t, fk, parent) for t, (fk, parent, _) in DOCUMENT_LINES.items()
+) + tuple(Reference(t, "order_id", "shop_orders") for t in ORDER_DEPENDANTS if t not in ("services", "prescriptions")) + (
+    Reference("returns", "department", "departments"),
+    Reference("servicestypes_groups", "servicetype", "servicestypes"),
+    Reference("discountsdepartments", "discount_id", "discounts"),
+    Reference("discountsdepartments", "department_id", "departments"),
+    Reference("discountsdetalizations", "common_discount", "discounts"),
+) + tuple(Reference(t, "id", "goods") for t in PRODUCT_SUBTYPES)
+
+FULL = Manifest(
+    tables=FULL_STEPS,
+    columns={
+        "franchise": {"type": STRING},
+        "departments": {"department_type": STRING},
+        "users": {"datasource": STRING},
+        "cities": {"city": STRING},
+    },
+    references=FULL_REFERENCES,
+)
+
+
 __all__ = [
     "ANONYMOUS_CLIENT",
+    "FULL",
+    "FULL_STEPS",
     "APP_NAME",
     "COPY_REFERENCES",
     "DEFAULT_ADMIN",
