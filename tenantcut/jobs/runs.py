@@ -71,6 +71,14 @@ def run_split_tenant(
     """
     _check_target(snapshot_dir, out_dir)
     tables = load(spark, snapshot_dir, manifest, extra)
+    return write_tenant_copy(spark, tables, manifest, tenant, app_name, out_dir)
+
+
+def write_tenant_copy(
+    spark: SparkSession, tables: Mapping[str, DataFrame], manifest: Manifest, tenant: str, app_name: str, out_dir: str
+) -> DataFrame:
+    """Write the tenant's copy of ``tables`` under ``out_dir`` (layout of :func:`run_split_tenant`)."""
+    validate_snapshot(tables, manifest)
     copy = split_tenant(tables, manifest, tenant, app_name)
     for name, df in copy.tables.items():
         write_table(df, f"{out_dir}/{name}")
@@ -111,6 +119,19 @@ def run_split_all(
     """
     _check_target(snapshot_dir, out_dir)
     tables = load(spark, snapshot_dir, manifest, extra)
+    return write_all_tenants(spark, tables, manifest, tenants, app_names, out_dir)
+
+
+def write_all_tenants(
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    manifest: Manifest,
+    tenants: Sequence[str] | None,
+    app_names: AppNames,
+    out_dir: str,
+) -> DataFrame:
+    """Write every listed tenant's copy of ``tables`` under ``out_dir`` (layout of :func:`run_split_all`)."""
+    validate_snapshot(tables, manifest)
     full = split_all(tables, manifest, tenants, app_names)
     finished = done_tenants(spark, out_dir)
     pending = [t for t in full.tenants if t not in finished]
@@ -166,6 +187,8 @@ def write_all_tenants_table(
 
 
 __all__ = [
+    "write_all_tenants",
+    "write_tenant_copy",
     "done_tenants",
     "load",
     "read_tenant_table",
