@@ -8,7 +8,8 @@ can be resumed: a rerun redoes only the tenants that have no marker.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,22 @@ SCHEMAS = "_schemas"
 SUMMARY = "_share_summary"
 
 
+# Independent table writes submitted at once: small tables then share the
+# cluster instead of each waiting for the previous job to finish.
+PARALLEL_WRITES = 8
+
+
+def _run_all(tasks: Iterable[Callable[[], None]], parallel: int = PARALLEL_WRITES) -> None:
+    tasks = list(tasks)
+    if parallel <= 1 or len(tasks) <= 1:
+        for t in tasks:
+            t()
+        return
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        for f in [pool.submit(t) for t in tasks]:
+            f.result()
+
+
 def _check_target(snapshot_dir: str, out_dir: str) -> None:
     a = snapshot_dir.rstrip("/") + "/"
     b = out_dir.rstrip("/") + "/"
@@ -79,9 +96,8 @@ def write_tenant_copy(
 ) -> DataFrame:
     """Write the tenant's copy of ``tables`` under ``out_dir`` (layout of :func:`run_split_tenant`)."""
     validate_snapshot(tables, manifest)
-    copy = split_tenant(tables, manifest, tenant, app_name)
-    for name, df in copy.tables.items():
-        write_table(df, f"{out_dir}/{name}")
+    copy = split_tenant(tables, manifest, tenant, app_name, reuse=True)
+    _run_all(lambda n=n, df=df: write_table(df, f"{out_dir}/{n}") for n, df in copy.tables.items())
     written = {n: spark.read.parquet(f"{out_dir}/{n}") for n in copy.tables}
     if manifest.references:
         write_table(find_orphans(written, manifest.references), f"{out_dir}/{ORPHANS}")
@@ -136,10 +152,13 @@ def write_all_tenants(
     finished = done_tenants(spark, out_dir)
     pending = [t for t in full.tenants if t not in finished]
     if pending:
-        todo = split_all(tables, manifest, pending, full.app_names)
-        for name, df in todo.tables.items():
+        todo = split_all(tables, manifest, pending, full.app_names, reuse=True)
+
+        def write(name: str, df: DataFrame) -> None:
             write_table(df.limit(0), f"{out_dir}/{SCHEMAS}/{name}", mode="overwrite")
             write_table(df, f"{out_dir}/{name}", partition_by="tenant", mode="overwrite")
+
+        _run_all(lambda n=n, df=df: write(n, df) for n, df in todo.tables.items())
         summary_names = [n for n in todo.tables if not manifest.needs_type([n])]
         if not finished:
             write_table(full.share_summary(summary_names), f"{out_dir}/{SUMMARY}", mode="overwrite")

@@ -210,6 +210,18 @@ class Manifest:
             for s in steps
         )
 
+    def path_uses(self, names=None) -> dict[tuple, int]:
+        """How many steps of the (selected) tables follow each path."""
+        uses: dict[tuple, int] = {}
+        for n, steps in self.tables.items():
+            if names is not None and n not in names:
+                continue
+            for s in steps:
+                path = s.child_path if isinstance(s, PruneByChildren) else getattr(s, "path", None)
+                if path is not None:
+                    uses[tuple(path)] = uses.get(tuple(path), 0) + 1
+        return uses
+
     def check_order(self) -> None:
         """Row filters must precede value changes within a table."""
         for name, steps in self.tables.items():

@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,6 +65,19 @@ from tenantcut.plans.manifest import (
 # --------------------------------------------------------------------------- one tenant
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a DataFrame once for several consumers.
+
+    With a checkpoint folder configured the result is written there
+    (``checkpoint``), which also cuts its lineage, so a lost executor does not
+    force the lookup to be recomputed from the inputs; otherwise it is
+    persisted in memory and on disk.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 @dataclass
 class TenantSplit:
     """The lazy copy of every table for one tenant."""
@@ -91,12 +105,14 @@ class _OneTenant:
         self.info = resolve_tenant(tables[m.tenant_table], tenant, m.tenant_key, m.name_column, m.type_column)
         self.app_name = app_name
         self._keys: dict[tuple, DataFrame] = {}
+        self.shared: set[tuple] = set()
 
     def keys(self, path) -> DataFrame:
         """Foreign key set of a path, built once per path and shared by every step using it."""
         k = tuple(path)
         if k not in self._keys:
-            self._keys[k] = foreign_keys(self.tables, path, self.info.name, self.m.name_column)
+            keys = foreign_keys(self.tables, path, self.info.name, self.m.name_column)
+            self._keys[k] = materialize(keys) if k in self.shared else keys
         return self._keys[k]
 
     def table(self, name: str) -> DataFrame:
@@ -205,17 +221,22 @@ def split_tenant(
     tenant: str,
     app_name: str,
     names: Iterable[str] | None = None,
+    reuse: bool = False,
 ) -> TenantSplit:
     """One tenant's copy of every table (or of ``names``), as lazy DataFrames.
 
     Fails before building any plan when the tenant is unknown, or when a
     selected table is judged by the tenant's type and that type is NULL.
-    Tables without steps pass through unchanged.
+    Tables without steps pass through unchanged.  With ``reuse``, key sets
+    that several steps share are computed once (see :func:`materialize`);
+    use it when all copies will be written.
     """
     plan = _OneTenant(tables, manifest, tenant, app_name)
     selected = list(tables) if names is None else list(names)
     if manifest.needs_type(selected):
         plan.info.require_type()
+    if reuse:
+        plan.shared = {p for p, n in manifest.path_uses(selected).items() if n > 1}
     out = {n: plan.table(n) for n in selected}
     untouched = [n for n in selected if not manifest.tables.get(n)]
     return TenantSplit(plan.info, app_name, out, untouched, plan)
@@ -268,13 +289,15 @@ class _AllTenants:
                 raise TenantTypeError(f"tenant {missing[0]!r} has no type; price rules cannot be judged")
         self._owners: dict[tuple, DataFrame] = {}
         self._offices: dict[int, dict[str, int]] = {}
+        self.shared: set[tuple] = set()
 
     # -- lookups
 
     def owners(self, path) -> DataFrame:
         k = tuple(path)
         if k not in self._owners:
-            self._owners[k] = owner_names(self.tables, path, self.m.name_column)
+            owners = owner_names(self.tables, path, self.m.name_column)
+            self._owners[k] = materialize(owners) if k in self.shared else owners
         return self._owners[k]
 
     def child_owners(self, s: PruneByChildren) -> DataFrame:
@@ -462,6 +485,7 @@ def split_all(
     tenants: Sequence[str] | None = None,
     app_names: AppNames = None,
     names: Iterable[str] | None = None,
+    reuse: bool = False,
 ) -> AllTenantsSplit:
     """Every requested tenant's copy of each table in one plan per table.
 
@@ -470,9 +494,12 @@ def split_all(
     before building any plan when a requested name is unknown, or when a
     selected table needs the tenant type and some requested tenant has none.
     ``app_names`` maps a tenant to its application name (default: the name).
+    With ``reuse``, owner maps that several steps share are computed once.
     """
     selected = list(tables) if names is None else list(names)
     plan = _AllTenants(tables, manifest, tenants, app_names, selected)
+    if reuse:
+        plan.shared = {p for p, n in manifest.path_uses(selected).items() if n > 1}
     out = {n: plan.table(n) for n in selected}
     return AllTenantsSplit(list(plan.targets), dict(plan.apps), out, plan)
 
