@@ -428,6 +428,13 @@ def all_tenants_reevaluationgoods(spark, snapshot_dir):
     return all_tenants_copy(spark, snapshot_dir, "reevaluationgoods")
 
 
+def all_tenants_orphans_query(spark, snapshot_dir):
+    """Per tenant name, kept rows whose non-NULL reference finds no kept target row of that tenant."""
+    t = _tables(spark, snapshot_dir)
+    names = [n for n in SNAPSHOT_TABLES if n not in ("franchise", LENS_RULES, LENS_LINKS)]
+    return split_all(t, SNAPSHOT, names=names).orphans()
+
+
 # --------------------------------------------------------------------------- runs
 
 

@@ -162,6 +162,10 @@ def write_all_tenants(
         summary_names = [n for n in todo.tables if not manifest.needs_type([n])]
         if not finished:
             write_table(full.share_summary(summary_names), f"{out_dir}/{SUMMARY}", mode="overwrite")
+        if manifest.references:
+            written = {n: read_tenant_table(spark, out_dir, n).where(F.col("tenant").isin(pending)) for n in todo.tables}
+            refs = [r for r in manifest.references if r.table in written and r.target in written]
+            write_table(find_orphans(written, refs, by=["tenant"]), f"{out_dir}/{ORPHANS}", partition_by="tenant", mode="overwrite")
         marker = spark.createDataFrame([(t, len(todo.tables)) for t in pending], "tenant string, tables int")
         write_table(marker, f"{out_dir}/{MARKER}", partition_by="tenant", mode="append")
     return split_all_counts(spark, out_dir, list(full.tables), full.tenants)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -39,21 +39,32 @@ def audit_counts(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]
     )
 
 
-def find_orphans(tables: Mapping[str, DataFrame], references: Iterable[Reference]) -> DataFrame:
+def find_orphans(
+    tables: Mapping[str, DataFrame], references: Iterable[Reference], by: Sequence[str] = ()
+) -> DataFrame:
     """Rows whose non-NULL reference matches no row of its target table.
 
-    Output ``(table_name, column_name, row_id, missing_key)``, where ``row_id``
-    is the child's first column.  Repeated child rows repeat.
+    Output ``(*by, table_name, column_name, row_id, missing_key)``, where
+    ``row_id`` is the child's first column after ``by``.  With ``by`` (for
+    instance ``["tenant"]`` on an all-tenant split) a reference must be found
+    among target rows with the same ``by`` values.  Repeated child rows repeat.
     """
+    by = list(by)
     parts = []
     for ref in references:
         child = tables[ref.table]
-        target = tables[ref.target].select(F.col(ref.key).alias("__target_key"))
-        row_id = child.columns[0]
+        target = tables[ref.target].select(
+            *[F.col(b).alias(f"__target_{b}") for b in by], F.col(ref.key).alias("__target_key")
+        )
+        row_id = [c for c in child.columns if c not in by][0]
+        cond = F.col(ref.column) == F.col("__target_key")
+        for b in by:
+            cond = cond & (F.col(b) == F.col(f"__target_{b}"))
         parts.append(
             child.where(F.col(ref.column).isNotNull())
-            .join(target, F.col(ref.column) == F.col("__target_key"), "left_anti")
+            .join(target, cond, "left_anti")
             .select(
+                *by,
                 F.lit(ref.table).alias("table_name"),
                 F.lit(ref.column).alias("column_name"),
                 F.col(row_id).cast("bigint").alias("row_id"),

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenantcut.functions.columns import as_text, is_true, predicate, typed_lit
+from tenantcut.operators.checks import find_orphans
 from tenantcut.operators.ownership import (
     attach_owners,
     foreign_for,
@@ -462,6 +463,12 @@ class AllTenantsSplit:
     tables: dict[str, DataFrame]
     plan: "_AllTenants" = field(repr=False)
 
+    def orphans(self, references=None) -> DataFrame:
+        """Per tenant, kept rows whose non-NULL reference finds no kept target row of the same tenant."""
+        refs = self.plan.m.references if references is None else references
+        refs = [r for r in refs if r.table in self.tables and r.target in self.tables]
+        return find_orphans(self.tables, refs, by=["tenant"])
+
     def share_summary(self, names: Iterable[str] | None = None) -> DataFrame:
         """Per table: input rows, rows every tenant keeps, rows one tenant keeps, rows nobody keeps."""
         parts = []
