@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType
 
@@ -31,3 +31,21 @@ def as_text(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, BooleanType):
         return F.when(value, F.lit("true")).when(~value, F.lit("false"))
     return value.cast("string")
+
+
+# Distinct stand-in keys given to NULL references before a shuffle.
+NULL_SPREAD = 1 << 16
+
+
+def reference_match(df: DataFrame, column: str, key: str) -> Column:
+    """Join condition ``df.column = key`` that keeps NULL references off a single reducer.
+
+    A NULL never matches, but as a join key every NULL hashes to the same
+    shuffle partition, and a nullable reference can hold a large share of a
+    table.  The key used for partitioning is therefore the reference itself
+    or, for NULL, a negative stand-in derived from the row's first column; the
+    ``IS NOT NULL`` half of the condition keeps stand-ins from matching.
+    """
+    row = F.col(df.columns[0])
+    spread = F.coalesce(F.col(column), F.lit(-1) - F.pmod(F.xxhash64(row), F.lit(NULL_SPREAD)))
+    return (spread == F.col(key)) & F.col(column).isNotNull()

@@ -22,6 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenantcut.functions.columns import reference_match
 from tenantcut.operators.tenants import foreign_tenants
 
 KEY = "__key"
@@ -56,7 +57,7 @@ def foreign_keys(
     for i in range(len(path) - 2, -1, -1):
         hop, nxt = path[i], path[i + 1]
         parent = tables[hop.table]
-        keys = parent.join(keys, F.col(nxt.column) == F.col(KEY), "left_semi").select(
+        keys = parent.join(keys, reference_match(parent, nxt.column, KEY), "left_semi").select(
             F.col(hop.key).alias(KEY)
         )
     return keys
@@ -106,7 +107,7 @@ def owners_by_children(children: DataFrame, child_key: str, child_column: str, o
 def attach_owners(df: DataFrame, column: str, owners: DataFrame, lo: str, hi: str) -> DataFrame:
     """Left-join owner bounds onto ``df`` by ``column``; unmatched rows get NULL bounds."""
     side = owners.select(F.col(KEY).alias("__okey"), F.col(LO).alias(lo), F.col(HI).alias(hi))
-    return df.join(side, F.col(column) == F.col("__okey"), "left").drop("__okey")
+    return df.join(side, reference_match(df, column, "__okey"), "left").drop("__okey")
 
 
 def foreign_for(lo: str, hi: str, tenant) -> "F.Column":

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenantcut.functions.columns import predicate
+from tenantcut.functions.columns import predicate, reference_match
 from tenantcut.operators.ownership import KEY
 
 
@@ -28,7 +28,7 @@ def prune(df: DataFrame, column: str, keys: DataFrame, only_if: Column | str | N
     nothing and duplicate rows all stay or all go.
     """
     k = _as_keys(keys)
-    cond = F.col(column) == F.col(KEY)
+    cond = reference_match(df, column, KEY)
     if only_if is not None:
         cond = cond & predicate(only_if)
     return df.join(k, cond, "left_anti")
@@ -36,7 +36,7 @@ def prune(df: DataFrame, column: str, keys: DataFrame, only_if: Column | str | N
 
 def keep_only(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     """Rows whose ``column`` is in ``keys`` (a semi join)."""
-    return df.join(_as_keys(keys), F.col(column) == F.col(KEY), "left_semi")
+    return df.join(_as_keys(keys), reference_match(df, column, KEY), "left_semi")
 
 
 def parent_keys_of_children(children: DataFrame, child_key: str, child_column: str, keys: DataFrame) -> DataFrame:

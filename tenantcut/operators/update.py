@@ -11,7 +11,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenantcut.functions.columns import is_true, typed_lit
+from tenantcut.functions.columns import is_true, reference_match, typed_lit
 
 
 def delete_where(df: DataFrame, pred: Column | str) -> DataFrame:
@@ -69,7 +69,7 @@ def remap_references(
     if condition is not None:
         hit = hit & is_true(condition)
     ctype = df.schema[column].dataType
-    joined = df.join(marks, F.col(column) == F.col("__remap_key"), "left")
+    joined = df.join(marks, reference_match(df, column, "__remap_key"), "left")
     return joined.select(
         *[
             F.when(hit, typed_lit(to, ctype)).otherwise(F.col(c)).alias(c) if c == column else F.col(c)

@@ -7,7 +7,7 @@ import pytest
 from tenantcut.jobs import queries, reference_sql
 from tests.helpers import bag, diff, duck, spark_rows
 
-JOBS = {name: getattr(queries, name, None) or getattr(queries, f"{name}_query") for name in reference_sql.names()}
+JOBS = {name: getattr(queries, f"{name}_query", None) or getattr(queries, name) for name in reference_sql.names()}
 
 
 @pytest.mark.parametrize("snapshot", ["sf0.01", "odd"])
