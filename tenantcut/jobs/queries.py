@@ -338,14 +338,14 @@ def read_snapshot_query(spark, snapshot_dir):
 def order_owners_query(spark, snapshot_dir):
     """Every order's owning tenant name, or NULL when shared: ``id, owner, status``."""
     t = _tables(spark, snapshot_dir)
-    owners = owner_names(t, by_department("department"))
+    owners = owner_names(t, by_department("department"), unique=SNAPSHOT.unique_keys)
     return _owner_status(attach_owners(t["shop_orders"], "department", owners, LO, HI))
 
 
 def reevaluation_owners_query(spark, snapshot_dir):
     """Each repricing header's owner from its lines: ``id, owner, status``."""
     t = _tables(spark, snapshot_dir)
-    owners = owners_by_children(t["reevaluationgoods"], "reeval_id", "dept_id", owner_names(t, by_department("dept_id")))
+    owners = owners_by_children(t["reevaluationgoods"], "reeval_id", "dept_id", owner_names(t, by_department("dept_id"), unique=SNAPSHOT.unique_keys))
     return _owner_status(attach_owners(t["reevaluation"], "id", owners, LO, HI))
 
 
@@ -362,7 +362,7 @@ def _owner_status(df: DataFrame) -> DataFrame:
 def cross_tenant_repricings_query(spark, snapshot_dir):
     """Repricings with lines in two or more tenants: ``reeval_id, tenant, lines``."""
     t = _tables(spark, snapshot_dir)
-    owners = owner_names(t, by_department("dept_id"))
+    owners = owner_names(t, by_department("dept_id"), unique=SNAPSHOT.unique_keys)
     lines = attach_owners(t["reevaluationgoods"], "dept_id", owners, LO, HI).where(F.col(LO).isNotNull())
     per_name = lines.groupBy("reeval_id", F.col(LO).alias("tenant")).agg(F.count(F.lit(1)).alias("lines"))
     names_per_id = F.count(F.lit(1)).over(Window.partitionBy("reeval_id"))

@@ -8,16 +8,17 @@ can be resumed: a rerun redoes only the tenants that have no marker.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tenantcut.operators.checks import audit_counts, find_orphans, table_counts
+from tenantcut.operators.checks import find_orphans, table_counts
 from tenantcut.plans.manifest import Manifest
+from tenantcut.plans.parallel import run_all
 from tenantcut.plans.split import AppNames, split_all, split_tenant
 from tenantcut.sources.snapshot import SnapshotError, read_snapshot, validate_snapshot, write_table
 
@@ -28,22 +29,6 @@ SCHEMAS = "_schemas"
 SUMMARY = "_share_summary"
 
 
-# Independent table writes submitted at once: small tables then share the
-# cluster instead of each waiting for the previous job to finish.
-PARALLEL_WRITES = 8
-
-
-def _run_all(tasks: Iterable[Callable[[], None]], parallel: int = PARALLEL_WRITES) -> None:
-    tasks = list(tasks)
-    if parallel <= 1 or len(tasks) <= 1:
-        for t in tasks:
-            t()
-        return
-    with ThreadPoolExecutor(max_workers=parallel) as pool:
-        for f in [pool.submit(t) for t in tasks]:
-            f.result()
-
-
 def _check_target(snapshot_dir: str, out_dir: str) -> None:
     a = snapshot_dir.rstrip("/") + "/"
     b = out_dir.rstrip("/") + "/"
@@ -97,11 +82,18 @@ def write_tenant_copy(
     """Write the tenant's copy of ``tables`` under ``out_dir`` (layout of :func:`run_split_tenant`)."""
     validate_snapshot(tables, manifest)
     copy = split_tenant(tables, manifest, tenant, app_name, reuse=True)
-    _run_all(lambda n=n, df=df: write_table(df, f"{out_dir}/{n}") for n, df in copy.tables.items())
+    run_all(lambda n=n, df=df: write_table(df, f"{out_dir}/{n}") for n, df in copy.tables.items())
     written = {n: spark.read.parquet(f"{out_dir}/{n}") for n in copy.tables}
     if manifest.references:
         write_table(find_orphans(written, manifest.references), f"{out_dir}/{ORPHANS}")
-    write_table(audit_counts(tables, written), f"{out_dir}/{AUDIT}")
+    names = list(copy.tables)
+    before = run_all(lambda n=n: tables[n].count() for n in names)
+    left = run_all(lambda n=n: written[n].count() for n in names)
+    audit = spark.createDataFrame(
+        [(n, b, a, b - a) for n, b, a in zip(names, before, left)],
+        "table_name string, rows_before bigint, rows_left bigint, rows_deleted bigint",
+    )
+    write_table(audit.coalesce(1), f"{out_dir}/{AUDIT}")
     marker = spark.createDataFrame(
         [(copy.info.name, app_name, len(copy.tables))], "tenant string, app_name string, tables int"
     )
@@ -126,8 +118,8 @@ def run_split_all(
 ) -> DataFrame:
     """Write every listed tenant's dataset under ``out_dir``, partitioned by tenant.
 
-    Layout: ``<out>/<table>/tenant=<name>/`` per table, ``<out>/_schemas/<table>``
-    (the empty table, so tables that end empty keep their schema),
+    Layout: ``<out>/<table>/tenant=<name>/`` per table, ``<out>/_schemas``
+    (each table's schema, so tables that end empty keep their columns),
     ``<out>/_share_summary`` and ``<out>/_complete/tenant=<name>/`` per
     finished tenant.  Tenants with a marker are skipped; the partitions of the
     others are replaced, so a rerun after a stop yields the same data.
@@ -154,16 +146,18 @@ def write_all_tenants(
     if pending:
         todo = split_all(tables, manifest, pending, full.app_names, reuse=True)
 
-        def write(name: str, df: DataFrame) -> None:
-            write_table(df.limit(0), f"{out_dir}/{SCHEMAS}/{name}", mode="overwrite")
-            write_table(df, f"{out_dir}/{name}", partition_by="tenant", mode="overwrite")
-
-        _run_all(lambda n=n, df=df: write(n, df) for n, df in todo.tables.items())
+        write_schemas(spark, todo.tables, out_dir)
+        run_all(
+            lambda n=n, df=df: write_table(df, f"{out_dir}/{n}", partition_by="tenant", mode="overwrite")
+            for n, df in todo.tables.items()
+        )
         summary_names = [n for n in todo.tables if not manifest.needs_type([n])]
-        if not finished:
-            write_table(full.share_summary(summary_names), f"{out_dir}/{SUMMARY}", mode="overwrite")
+        write_table(full.share_summary(summary_names), f"{out_dir}/{SUMMARY}", mode="overwrite")
         if manifest.references:
-            written = {n: read_tenant_table(spark, out_dir, n).where(F.col("tenant").isin(pending)) for n in todo.tables}
+            schemas = read_schemas(spark, out_dir)
+            written = {
+                n: read_tenant_table(spark, out_dir, n, schemas).where(F.col("tenant").isin(pending)) for n in todo.tables
+            }
             refs = [r for r in manifest.references if r.table in written and r.target in written]
             write_table(find_orphans(written, refs, by=["tenant"]), f"{out_dir}/{ORPHANS}", partition_by="tenant", mode="overwrite")
         marker = spark.createDataFrame([(t, len(todo.tables)) for t in pending], "tenant string, tables int")
@@ -171,11 +165,28 @@ def write_all_tenants(
     return split_all_counts(spark, out_dir, list(full.tables), full.tenants)
 
 
-def read_tenant_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+def write_schemas(spark: SparkSession, tables: Mapping[str, DataFrame], out_dir: str) -> None:
+    """Record each table's schema, so tables that end empty can still be read with their columns."""
+    rows = [(n, df.schema.json()) for n, df in tables.items()]
+    df = spark.createDataFrame(rows, "table_name string, schema string").coalesce(1)
+    write_table(df, f"{out_dir}/{SCHEMAS}", partition_by="table_name", mode="overwrite")
+
+
+def read_schemas(spark: SparkSession, out_dir: str) -> dict[str, StructType]:
+    """The recorded schema of every table of a ``run_split_all`` output."""
+    rows = spark.read.schema("schema string, table_name string").parquet(f"{out_dir}/{SCHEMAS}").collect()
+    return {r.table_name: StructType.fromJson(json.loads(r.schema)) for r in rows}
+
+
+def read_tenant_table(
+    spark: SparkSession, out_dir: str, name: str, schemas: Mapping[str, StructType] | None = None
+) -> DataFrame:
     """One table of a ``run_split_all`` output, with ``tenant`` as its first column."""
-    schema = spark.read.parquet(f"{out_dir}/{SCHEMAS}/{name}").schema
-    df = spark.read.schema(schema).parquet(f"{out_dir}/{name}")
-    return df.select(*schema.fieldNames())
+    schemas = read_schemas(spark, out_dir) if schemas is None else schemas
+    if name not in schemas:
+        raise SnapshotError(f"no table {name!r} under {out_dir}")
+    schema = schemas[name]
+    return spark.read.schema(schema).parquet(f"{out_dir}/{name}").select(*schema.fieldNames())
 
 
 def split_all_counts(spark: SparkSession, out_dir: str, names: Sequence[str], tenants: Sequence[str]) -> DataFrame:
@@ -184,8 +195,9 @@ def split_all_counts(spark: SparkSession, out_dir: str, names: Sequence[str], te
         F.col("tenant").isin(list(tenants))
     ).select("tenant").distinct()
     parts = []
+    schemas = read_schemas(spark, out_dir)
     for name in names:
-        counts = read_tenant_table(spark, out_dir, name).groupBy("tenant").agg(F.count(F.lit(1)).alias("rows_left"))
+        counts = read_tenant_table(spark, out_dir, name, schemas).groupBy("tenant").agg(F.count(F.lit(1)).alias("rows_left"))
         parts.append(
             done.join(counts, "tenant", "left").select(
                 "tenant", F.lit(name).alias("table_name"), F.coalesce("rows_left", F.lit(0)).cast("bigint").alias("rows_left")
@@ -204,7 +216,7 @@ def write_all_tenants_table(
     """Write one table for every tenant, partitioned by tenant, and read it back."""
     copy = split_all(tables, manifest, tenants, app_names, names=[name])
     df = copy.tables[name]
-    write_table(df.limit(0), f"{out_dir}/{SCHEMAS}/{name}")
+    write_schemas(spark, copy.tables, out_dir)
     write_table(df, f"{out_dir}/{name}", partition_by="tenant")
     return read_tenant_table(spark, out_dir, name)
 

@@ -16,7 +16,7 @@ Two compilations of a path are offered:
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -63,29 +63,35 @@ def foreign_keys(
     return keys
 
 
-def owner_names(tables: Mapping[str, DataFrame], path: Sequence[Hop], name: str = "name") -> DataFrame:
+def owner_names(
+    tables: Mapping[str, DataFrame],
+    path: Sequence[Hop],
+    name: str = "name",
+    unique: Collection[tuple[str, str]] = (),
+) -> DataFrame:
     """``(__key, __owner_lo, __owner_hi)`` for every key of ``path[0].table`` that reaches a named tenant.
 
     Each hop is an inner join followed by a per-key min/max, so duplicated
     parents can never multiply rows downstream and a key reaching two tenants
-    keeps both bounds.
+    keeps both bounds.  For a ``(table, key)`` pair listed in ``unique`` (a
+    declared primary key) the join already yields one row per key and the
+    aggregation is skipped.
     """
+    unique = set(unique)
     last = path[-1]
-    owners = (
-        tables[last.table]
-        .where(F.col(name).isNotNull() & F.col(last.key).isNotNull())
-        .groupBy(F.col(last.key).alias(KEY))
-        .agg(F.min(name).alias(LO), F.max(name).alias(HI))
-    )
+    owners = tables[last.table].where(F.col(name).isNotNull() & F.col(last.key).isNotNull())
+    if (last.table, last.key) in unique:
+        owners = owners.select(F.col(last.key).alias(KEY), F.col(name).alias(LO), F.col(name).alias(HI))
+    else:
+        owners = owners.groupBy(F.col(last.key).alias(KEY)).agg(F.min(name).alias(LO), F.max(name).alias(HI))
     for i in range(len(path) - 2, -1, -1):
         hop, nxt = path[i], path[i + 1]
         parent = tables[hop.table].select(F.col(hop.key).alias("__pk"), F.col(nxt.column).alias("__fk"))
-        owners = (
-            parent.where(F.col("__pk").isNotNull())
-            .join(owners, F.col("__fk") == F.col(KEY))
-            .groupBy(F.col("__pk").alias(KEY))
-            .agg(F.min(LO).alias(LO), F.max(HI).alias(HI))
-        )
+        joined = parent.where(F.col("__pk").isNotNull()).join(owners, F.col("__fk") == F.col(KEY))
+        if (hop.table, hop.key) in unique:
+            owners = joined.select(F.col("__pk").alias(KEY), LO, HI)
+        else:
+            owners = joined.groupBy(F.col("__pk").alias(KEY)).agg(F.min(LO).alias(LO), F.max(HI).alias(HI))
     return owners
 
 

@@ -127,7 +127,13 @@ CHANGES = (Assign, OverrideSettings, Remap, Rehome)
 
 @dataclass(frozen=True, eq=False)
 class Manifest:
-    """Steps per table plus the tenant table's layout and the declared references."""
+    """Steps per table plus the tenant table's layout and the declared references.
+
+    ``unique_keys`` lists ``(table, column)`` pairs known to hold no value
+    twice (primary keys); owner resolution then skips a deduplicating
+    aggregation for them.  Leave a key out when in doubt: the result is the
+    same, only a little more work is done.
+    """
 
     tables: Mapping[str, tuple]
     tenant_table: str = "franchise"
@@ -136,6 +142,7 @@ class Manifest:
     type_column: str = "type"
     columns: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
     references: tuple[Reference, ...] = ()
+    unique_keys: frozenset[tuple[str, str]] = frozenset()
 
     def input_tables(self) -> list[str]:
         """Every table the split reads or writes, in a stable order."""

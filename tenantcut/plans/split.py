@@ -13,6 +13,7 @@ the rows that separate single-tenant runs would give.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tenantcut.functions.columns import as_text, is_true, predicate, typed_lit
 from tenantcut.operators.checks import find_orphans
+from tenantcut.plans.parallel import run_all
 from tenantcut.operators.ownership import (
     attach_owners,
     foreign_for,
@@ -67,16 +69,20 @@ from tenantcut.plans.manifest import (
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute a DataFrame once for several consumers.
+    """Compute a lookup once for several consumers.
 
-    With a checkpoint folder configured the result is written there
-    (``checkpoint``), which also cuts its lineage, so a lost executor does not
-    force the lookup to be recomputed from the inputs; otherwise it is
-    persisted in memory and on disk.
+    The result is written as Parquet to a new folder under the session's
+    shared checkpoint folder and read back, which also cuts its lineage: a
+    lost executor costs a re-read, not a recomputation from the inputs.
+    Without a checkpoint folder it is persisted in memory and on disk.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    spark = df.sparkSession
+    base = spark.sparkContext.getCheckpointDir() or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not base:
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    path = f"{base.rstrip('/')}/lookup-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 @dataclass
@@ -238,6 +244,7 @@ def split_tenant(
         plan.info.require_type()
     if reuse:
         plan.shared = {p for p, n in manifest.path_uses(selected).items() if n > 1}
+        run_all(lambda p=p: plan.keys(p) for p in plan.shared)
     out = {n: plan.table(n) for n in selected}
     untouched = [n for n in selected if not manifest.tables.get(n)]
     return TenantSplit(plan.info, app_name, out, untouched, plan)
@@ -297,7 +304,7 @@ class _AllTenants:
     def owners(self, path) -> DataFrame:
         k = tuple(path)
         if k not in self._owners:
-            owners = owner_names(self.tables, path, self.m.name_column)
+            owners = owner_names(self.tables, path, self.m.name_column, self.m.unique_keys)
             self._owners[k] = materialize(owners) if k in self.shared else owners
         return self._owners[k]
 
@@ -507,6 +514,7 @@ def split_all(
     plan = _AllTenants(tables, manifest, tenants, app_names, selected)
     if reuse:
         plan.shared = {p for p, n in manifest.path_uses(selected).items() if n > 1}
+        run_all(lambda p=p: plan.owners(p) for p in plan.shared)
     out = {n: plan.table(n) for n in selected}
     return AllTenantsSplit(list(plan.targets), dict(plan.apps), out, plan)
 

@@ -148,8 +148,15 @@ SNAPSHOT_TABLES = (
     "franchisestypes_lensesprices",
 )
 
+# Primary keys of the snapshot: every table but the repricing lines and the
+# entitlement links has a unique id.
+SNAPSHOT_KEYS = frozenset(
+    (t, "id") for t in SNAPSHOT_TABLES if t not in ("reevaluationgoods", "franchisestypes_lensesprices")
+)
+
 SNAPSHOT = Manifest(
     tables=SNAPSHOT_STEPS,
+    unique_keys=SNAPSHOT_KEYS,
     columns={
         "franchise": {"type": STRING},
         "departments": {"department_type": STRING},
@@ -296,6 +303,7 @@ FULL_REFERENCES = COPY_REFERENCES + tuple(
 
 FULL = Manifest(
     tables=FULL_STEPS,
+    unique_keys=SNAPSHOT_KEYS,
     columns={
         "franchise": {"type": STRING},
         "departments": {"department_type": STRING},
