@@ -373,7 +373,7 @@ def tenant_share_summary_query(spark, snapshot_dir):
     """Per table: rows kept by every tenant, by exactly one, and by none."""
     t = _tables(spark, snapshot_dir)
     names = [n for n in SNAPSHOT_TABLES if n not in ("franchise", LENS_RULES, LENS_LINKS)]
-    return split_all(t, SNAPSHOT, names=names).share_summary(names)
+    return split_all(t, SNAPSHOT, names=names, reuse=True).share_summary(names)
 
 
 def all_tenants_copy(spark, snapshot_dir, table, out_dir=None) -> DataFrame:
@@ -432,7 +432,7 @@ def all_tenants_orphans_query(spark, snapshot_dir):
     """Per tenant name, kept rows whose non-NULL reference finds no kept target row of that tenant."""
     t = _tables(spark, snapshot_dir)
     names = [n for n in SNAPSHOT_TABLES if n not in ("franchise", LENS_RULES, LENS_LINKS)]
-    return split_all(t, SNAPSHOT, names=names).orphans()
+    return split_all(t, SNAPSHOT, names=names, reuse=True).orphans()
 
 
 # --------------------------------------------------------------------------- runs

@@ -214,7 +214,7 @@ def write_all_tenants_table(
     tenants: Sequence[str] | None = None, app_names: AppNames = None,
 ) -> DataFrame:
     """Write one table for every tenant, partitioned by tenant, and read it back."""
-    copy = split_all(tables, manifest, tenants, app_names, names=[name])
+    copy = split_all(tables, manifest, tenants, app_names, names=[name], reuse=True)
     df = copy.tables[name]
     write_schemas(spark, copy.tables, out_dir)
     write_table(df, f"{out_dir}/{name}", partition_by="tenant")

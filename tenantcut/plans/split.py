@@ -297,7 +297,7 @@ class _AllTenants:
                 raise TenantTypeError(f"tenant {missing[0]!r} has no type; price rules cannot be judged")
         self._owners: dict[tuple, DataFrame] = {}
         self._offices: dict[int, dict[str, int]] = {}
-        self.shared: set[tuple] = set()
+        self.written = False
 
     # -- lookups
 
@@ -305,17 +305,32 @@ class _AllTenants:
         k = tuple(path)
         if k not in self._owners:
             owners = owner_names(self.tables, path, self.m.name_column, self.m.unique_keys)
-            self._owners[k] = materialize(owners) if k in self.shared else owners
+            self._owners[k] = materialize(owners) if self.written and len(k) > 1 else owners
         return self._owners[k]
 
     def child_owners(self, s: PruneByChildren) -> DataFrame:
         k = ("children", s.children, s.child_key, tuple(s.child_path))
         if k not in self._owners:
-            self._owners[k] = owners_by_children(
+            owners = owners_by_children(
                 self.tables[s.children], s.child_key, s.child_path[0].column, self.owners(s.child_path)
             )
+            self._owners[k] = materialize(owners) if self.written else owners
         return self._owners[k]
 
+    def prepare(self, selected: Iterable[str]) -> None:
+        """Build every owner map the selected tables need, paths first, then the pooled children."""
+        paths: dict[tuple, None] = {}
+        children: list[PruneByChildren] = []
+        for n in selected:
+            for s in self.m.tables.get(n, ()):
+                if isinstance(s, (Prune, Remap)):
+                    paths[tuple(s.path)] = None
+                elif isinstance(s, PruneByChildren):
+                    paths[tuple(s.child_path)] = None
+                    children.append(s)
+        run_all(lambda p=p: self.owners(p) for p in paths)
+        run_all(lambda s=s: self.child_owners(s) for s in children)
+
     def link_stats(self, s: PruneByEntitlement) -> DataFrame:
         return (
             self.tables[s.links]
@@ -508,15 +523,21 @@ def split_all(
     before building any plan when a requested name is unknown, or when a
     selected table needs the tenant type and some requested tenant has none.
     ``app_names`` maps a tenant to its application name (default: the name).
-    With ``reuse``, owner maps that several steps share are computed once.
+
+    With ``reuse``, every owner map that needs a join is computed once and
+    written (see :func:`materialize`) before the tables are planned.  Besides
+    sharing the work, the written maps carry their real size, so Spark
+    broadcasts the small ones (staff, departments) and shuffles only for the
+    large ones (orders); an unwritten chain of inner joins is estimated at
+    the product of its inputs and would be shuffled.
     """
     selected = list(tables) if names is None else list(names)
     plan = _AllTenants(tables, manifest, tenants, app_names, selected)
     if reuse:
-        plan.shared = {p for p, n in manifest.path_uses(selected).items() if n > 1}
-        run_all(lambda p=p: plan.owners(p) for p in plan.shared)
+        plan.written = True
+        plan.prepare(selected)
     out = {n: plan.table(n) for n in selected}
     return AllTenantsSplit(list(plan.targets), dict(plan.apps), out, plan)
 
 
-__all__ = ["AllTenantsSplit", "TenantSplit", "split_all", "split_tenant", "predicate"]
+__all__ = ["AllTenantsSplit", "TenantSplit", "materialize", "split_all", "split_tenant"]
