@@ -27,7 +27,6 @@ from tenantcut.operators.tenants import resolve_tenant, tenant_names
 from tenantcut.operators.update import remap_references
 from tenantcut.plans.split import split_all, split_tenant
 from tenantcut.presets.retail_crm import (
-    ANONYMOUS_CLIENT,
     OFFICE,
     ORDER_PATH,
     SENTINEL_USERS,

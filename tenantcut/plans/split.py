@@ -21,7 +21,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenantcut.functions.columns import as_text, is_true, predicate, typed_lit
+from tenantcut.functions.columns import as_text, is_true, typed_lit
 from tenantcut.operators.checks import find_orphans
 from tenantcut.plans.parallel import run_all
 from tenantcut.operators.ownership import (
