@@ -144,7 +144,8 @@ def write_all_tenants(
     finished = done_tenants(spark, out_dir)
     pending = [t for t in full.tenants if t not in finished]
     if pending:
-        todo = split_all(tables, manifest, pending, full.app_names, reuse=True)
+        full = split_all(tables, manifest, tenants, app_names, reuse=True)
+        todo = split_all(tables, manifest, pending, full.app_names, lookups_from=full)
 
         write_schemas(spark, todo.tables, out_dir)
         run_all(

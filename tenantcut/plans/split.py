@@ -515,6 +515,7 @@ def split_all(
     app_names: AppNames = None,
     names: Iterable[str] | None = None,
     reuse: bool = False,
+    lookups_from: AllTenantsSplit | None = None,
 ) -> AllTenantsSplit:
     """Every requested tenant's copy of each table in one plan per table.
 
@@ -524,6 +525,9 @@ def split_all(
     selected table needs the tenant type and some requested tenant has none.
     ``app_names`` maps a tenant to its application name (default: the name).
 
+    ``lookups_from`` reuses the owner maps of an earlier split of the same
+    tables (owner maps do not depend on which tenants are requested).
+
     With ``reuse``, every owner map that needs a join is computed once and
     written (see :func:`materialize`) before the tables are planned.  Besides
     sharing the work, the written maps carry their real size, so Spark
@@ -533,6 +537,9 @@ def split_all(
     """
     selected = list(tables) if names is None else list(names)
     plan = _AllTenants(tables, manifest, tenants, app_names, selected)
+    if lookups_from is not None:
+        plan._owners.update(lookups_from.plan._owners)
+        plan.written = lookups_from.plan.written
     if reuse:
         plan.written = True
         plan.prepare(selected)
