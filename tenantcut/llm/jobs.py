@@ -8,12 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantcut.llm.exact_dedup import mark_copies
+from tenantcut.llm.license_scan import scan_licenses
 from tenantcut.llm.mixing import mix
 from tenantcut.llm.near_dedup import near_duplicates
+from tenantcut.llm.ngram_lm import score_texts
 from tenantcut.llm.packing import pack
 from tenantcut.llm.segments import with_crc32
 from tenantcut.llm.token_store import read_tokens, write_tokens
 from tenantcut.llm.toxicity import held_out, passages, train
+from tenantcut.llm.warc import read_archives, write_archives
 from tenantcut.llm.work import scratch_dir
 
 #: Id that ends every document in token files and packed sequences.
@@ -72,11 +75,11 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return marked.select("document.doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
-def toxic_passages(docs: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
+def toxic_passages(docs: DataFrame, spark: SparkSession, folder: str, text_col: str = "text") -> DataFrame:
     """Toxicity of ``docs``, learned from the labelled documents of ``folder`` that are not held out."""
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out(F.col("doc_id")))
     model = train(_documents(spark, folder), labels.select("doc_id", "toxic"), "doc_id", "text")
-    return passages(docs, model, "text")
+    return passages(docs, model, text_col)
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,3 +88,29 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     row_id = F.col("row.doc_id")
     predicted = (F.col("score") >= TOXIC).cast("int").alias("predicted")
     return scored.select(row_id.alias("doc_id"), held_out(row_id).alias("held_out"), "score", predicted, "passages")
+
+
+def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases and notices of every document."""
+    return scan_licenses(_documents(spark, folder))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document; one in seven, by checksum of doc_id, is never learned from."""
+    docs = _documents(spark, folder)
+    share = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7
+    unseen = F.coalesce(share == 2, F.lit(False))
+    return score_texts(docs, ~unseen).withColumn("held_out", unseen)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to WARC archives and read back what they hold of each page."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet")
+    records = read_archives(write_archives(pages, scratch_dir(spark, "warc")), with_payload=False)
+
+    def page(urn: str) -> Column:
+        return F.nullif(F.substring_index(urn, ":", -1), F.lit("")).cast("long")
+
+    return records.select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
+    )

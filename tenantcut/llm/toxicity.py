@@ -26,7 +26,7 @@ ERRORS = 2.5
 #: language, never adds up to a passage.
 DRIFT = 0.5
 #: A passage counts if chance yields one as strong in fewer than this share of clean documents.
-SIGNIFICANT = 0.05
+SIGNIFICANT = 0.02
 #: Trial values for the scale of chance scores.
 SCALES = np.arange(0.05, 4.0, 0.05)
 
