@@ -7,6 +7,7 @@ import re
 import zlib
 from array import array
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,8 @@ _PLAIN = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([,.]?)")
 _PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 _BYTE_NAMES = dict(zip((b for b in range(256) if b not in _PRINTABLE), range(256, 512)))
 
-#: Distinct words that a task remembers before it starts afresh.
-REMEMBERED = 800_000
+#: Distinct words that a worker remembers before it starts afresh.
+REMEMBERED = 1_000_000
 #: Words that are looked up together, which bounds the memory beside the remembered words.
 TOGETHER = 200_000
 
@@ -118,6 +119,12 @@ class WordEncoder:
         return ids, np.diff(total[np.array(ends) - 1], prepend=0)
 
 
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_file: str, end_id: int) -> WordEncoder:
+    """The encoder of this worker process, which keeps its words from one task to the next."""
+    return WordEncoder(tokenizer_file, end_id)
+
+
 def token_ids(docs: DataFrame, text_col: str, tokenizer_file: str, end_id: int) -> DataFrame:
     """``docs`` with the ids of its text instead of the text.
 
@@ -131,7 +138,7 @@ def token_ids(docs: DataFrame, text_col: str, tokenizer_file: str, end_id: int)
     schema = StructType([*docs.select(*others).schema, *(StructField(*x) for x in zip(added, types, strict=True))])
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, written = WordEncoder(tokenizer_file, end_id), TaskContext.get().partitionId(), 0
+        encoder, part, written = word_encoder(tokenizer_file, end_id), TaskContext.get().partitionId(), 0
         for batch in batches:
             done = 0
             for ids, sizes in encoder.encode(text.as_py() for text in batch.column(text_col)):
