@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenantcut.llm.segments import token_ids
+from tenantcut.llm.segments import encoded
 from tenantcut.llm.work import small, written
 
 
@@ -110,15 +110,12 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int,
     Returns ``doc_id``, ``piece``, ``start``, ``length``, ``tokens``, ``part``
     and ``rank`` (earlier pieces of the same length in the same part).
     """
-    named = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    tokens = token_ids(named, "text", tokenizer_file, end_id)
+    text = F.coalesce(F.col(text_col), F.lit("")).alias("text")
     schema = "doc_id long, piece int, start long, length int, tokens array<int>, part int, rank long"
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(capacity + 1, dtype=np.int64)
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in encoded(batches, "text", tokenizer_file, end_id):
             lists = batch.column("tokens")
             ends = lists.offsets.to_numpy().astype(np.int64)
             size = np.diff(ends)
@@ -140,7 +137,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int,
             ]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "tokens", "part", "rank"])
 
-    return tokens.mapInArrow(each, schema)
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), text).mapInArrow(each, schema)
 
 
 def pack(

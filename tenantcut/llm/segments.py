@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
-#: A space after other white space: the spaces then belong together and the text is cut elsewhere.
-_RUN = re.compile(r"\s |\0")
+#: White space in a row belongs together in part, so such texts are cut with more care.
+_RUN = re.compile(r"\s\s|\0")
 #: Spaces, then everything up to the next space that follows a visible character.
 _SEGMENT = re.compile(r" *[^ ]+(?:(?<=\s) +[^ ]+)*| +")
 
@@ -29,20 +29,20 @@ _PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 _BYTE_NAMES = dict(zip((b for b in range(256) if b not in _PRINTABLE), range(256, 512)))
 
 #: Distinct words that a worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
 #: Words that are looked up together, which bounds the memory beside the remembered words.
 TOGETHER = 200_000
 
 
 def segments(text: str) -> list[str]:
-    """Cut a text before every space that follows a visible character.
+    """Cut a text before single spaces and around single line ends.
 
     Tokenizers that split at white space never join the two sides of such a
     cut, so the ids of the parts are those of the whole text.
     """
     if _RUN.search(text):
         return _SEGMENT.findall(text)
-    return text.replace(" ", "\0 ").split("\0") if text else []
+    return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0") if text else []
 
 
 class WordEncoder:
@@ -125,32 +125,33 @@ def word_encoder(tokenizer_file: str, end_id: int) -> WordEncoder:
     return WordEncoder(tokenizer_file, end_id)
 
 
+#: What encoding adds to a row: the ids, the number of the task, and the ids that the task gave before the row.
+ADDED = {"tokens": ArrayType(IntegerType()), "part": IntegerType(), "part_start": LongType()}
+
+
+def encoded(batches: Iterator[pa.RecordBatch], text_col: str, tokenizer_file: str, end_id: int) -> Iterator[pa.RecordBatch]:
+    """Inside a task: the rows with the columns of :data:`ADDED` instead of the text."""
+    encoder, part, given = word_encoder(tokenizer_file, end_id), TaskContext.get().partitionId(), 0
+    for batch in batches:
+        others, done = [c for c in batch.schema.names if c != text_col], 0
+        for ids, sizes in encoder.encode(text.as_py() for text in batch.column(text_col)):
+            rows, starts = batch.slice(done, len(sizes)), np.concatenate(([0], np.cumsum(sizes)))
+            done += len(sizes)
+            lists = pa.ListArray.from_arrays(starts.astype(np.int32), ids)
+            where = pa.array(np.full(len(sizes), part, dtype=np.int32)), pa.array(given + starts[:-1])
+            given += len(ids)
+            yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in others), lists, *where], [*others, *ADDED])
+
+
 def token_ids(docs: DataFrame, text_col: str, tokenizer_file: str, end_id: int) -> DataFrame:
-    """``docs`` with the ids of its text instead of the text.
+    """``docs`` with the columns of :data:`ADDED` instead of its text.
 
-    Adds ``tokens``, ``part`` (number of the task that encoded the row) and
-    ``part_start`` (ids that the task wrote before the row).  Null text gives
-    the end id alone.  Rows keep their order and partition.
+    Null text gives the end id alone.  Rows keep their order and partition.
     """
-    added = ["tokens", "part", "part_start"]
-    others = [c for c in docs.columns if c not in (text_col, *added)]
-    types = [ArrayType(IntegerType()), IntegerType(), LongType()]
-    schema = StructType([*docs.select(*others).schema, *(StructField(*x) for x in zip(added, types, strict=True))])
-
-    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, written = word_encoder(tokenizer_file, end_id), TaskContext.get().partitionId(), 0
-        for batch in batches:
-            done = 0
-            for ids, sizes in encoder.encode(text.as_py() for text in batch.column(text_col)):
-                rows, starts = batch.slice(done, len(sizes)), np.concatenate(([0], np.cumsum(sizes)))
-                done += len(sizes)
-                lists = pa.ListArray.from_arrays(starts.astype(np.int32), ids)
-                where = pa.array(np.full(len(sizes), part, dtype=np.int32)), pa.array(written + starts[:-1])
-                written += len(ids)
-                yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in others), lists, *where], [*others, *added])
-
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    return docs.select(*others, text.alias(text_col)).mapInArrow(each, schema)
+    others = [c for c in docs.columns if c != text_col and c not in ADDED]
+    schema = StructType([*docs.select(*others).schema, *(StructField(*x) for x in ADDED.items())])
+    rows = docs.select(*others, F.coalesce(F.col(text_col), F.lit("")).alias(text_col))
+    return rows.mapInArrow(lambda batches: encoded(batches, text_col, tokenizer_file, end_id), schema)
 
 
 def with_crc32(rows: DataFrame) -> DataFrame:
