@@ -65,7 +65,7 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def pack_documents(docs: DataFrame) -> DataFrame:
     """Pack ``docs`` into sequences of 1024 tokens, with a checksum instead of the ids of each piece."""
-    pieces = with_crc32(pack(docs, _tokenizer("byte_bpe_50k.json"), END_ID, capacity=1024))
+    pieces = pack(docs, _tokenizer("byte_bpe_50k.json"), END_ID, capacity=1024, with_tokens=False)
     return pieces.withColumn("length", F.col("length").cast("long"))
 
 

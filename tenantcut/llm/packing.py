@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenantcut.llm.segments import encoded
+from tenantcut.llm.segments import crc32_of, encoded
 from tenantcut.llm.work import small, written
 
 
@@ -141,13 +141,15 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int,
 
 
 def pack(
-    docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 1024, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 1024, id_col: str = "doc_id", text_col: str = "text",
+    with_tokens: bool = True,
 ) -> DataFrame:
     """Pack whole documents into as few sequences of at most ``capacity`` ids as exact complements allow.
 
     Returns one row per piece: ``doc_id``, ``piece`` (from 0), ``start`` (ids
-    of the document before it), ``length``, ``tokens``, ``sequence_id`` and
-    ``offset`` (its place in the sequence, without gaps).  Null and empty texts
+    of the document before it), ``length``, ``sequence_id``, ``offset`` (its
+    place in the sequence, without gaps) and ``tokens``, or without them
+    ``ids_crc32``, their checksum.  Null and empty texts
     are a piece of the end id alone; rows that repeat an identifier are packed
     each on its own.
 
@@ -165,7 +167,8 @@ def pack(
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = by_part.select("part", "length", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
 
-    kept = ["doc_id", "piece", "start", "length", "tokens"]
+    kept = ["doc_id", "piece", "start", "length"]
+    last, kind = ("tokens", "array<int>") if with_tokens else ("ids_crc32", "long")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -175,10 +178,11 @@ def pack(
                 at, found = length == n, runs[int(n)]
                 run = found[np.searchsorted(found[:, 0], rank[at], side="right") - 1]
                 sequence[at], offset[at] = run[:, 1] + rank[at] - run[:, 0], run[:, 2]
-            columns = [*(batch.column(c) for c in kept), pa.array(sequence), pa.array(offset)]
-            yield pa.RecordBatch.from_arrays(columns, [*kept, "sequence_id", "offset"])
+            ids = batch.column("tokens") if with_tokens else crc32_of(batch.column("tokens"))
+            columns = [*(batch.column(c) for c in kept), pa.array(sequence), pa.array(offset), ids]
+            yield pa.RecordBatch.from_arrays(columns, [*kept, "sequence_id", "offset", last])
 
     ranked = pieces.join(small(written(offsets, "offsets")), ["part", "length"])
-    ranked = ranked.select(*kept, (F.col("rank") + F.col("earlier")).alias("rank"))
-    schema = "doc_id long, piece int, start long, length int, tokens array<int>, sequence_id long, offset long"
+    ranked = ranked.select(*kept, "tokens", (F.col("rank") + F.col("earlier")).alias("rank"))
+    schema = f"doc_id long, piece int, start long, length int, sequence_id long, offset long, {last} {kind}"
     return ranked.mapInArrow(place, schema)

@@ -45,6 +45,19 @@ def segments(text: str) -> list[str]:
     return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0") if text else []
 
 
+class _Numbers(dict):
+    """Numbers words in the order in which they are first asked for, and lists the new ones."""
+
+    def __init__(self):
+        super().__init__({None: 0})  # the end of a text
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        self.new.append(word)
+        self[word] = number = len(self)
+        return number
+
+
 class WordEncoder:
     """Ids of whole texts from a tokenizer file, with a bounded memory of words.
 
@@ -65,19 +78,22 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        # Word number 0 stands for the end of a text.
-        self.number: dict[str | None, int] = {None: 0}
+        self.number = _Numbers()
         self.ids, self.starts = array("i", [self.end_id]), array("q", [0, 1])
 
     def _learn(self, words: list[str]) -> None:
         number, ids, starts = self.number, self.ids, self.starts
-        plain, others = _PLAIN.fullmatch, []
-        for word in words:
-            if not (parts := plain(word)):
-                others.append(word)
+        parts = [_PLAIN.fullmatch(word) for word in words]
+        others = [word for word, plain in zip(words, parts, strict=True) if not plain]
+        whole = iter(self.tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        for plain in parts:
+            if not plain:
+                ids.extend(next(whole).ids)
+                starts.append(len(ids))
                 continue
-            letters, mark = parts.groups()
-            if mark and (known := number.get(letters)) is not None:
+            letters, mark = plain.groups()
+            known = number.get(letters, len(starts)) if mark else len(starts)
+            if known < len(starts) - 1:
                 ids.extend(ids[starts[known] : starts[known + 1]])
             else:
                 piece = letters if self.keeps_case else letters.lower().lstrip(" ")
@@ -85,11 +101,6 @@ class WordEncoder:
                 ids.extend([x.id for x in self.merge(name)])
             if mark:
                 ids.append(self.marks[mark])
-            number[word] = len(starts) - 1
-            starts.append(len(ids))
-        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
-            number[word] = len(starts) - 1
-            ids.extend(found.ids)
             starts.append(len(ids))
 
     def encode(self, texts: Iterable[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -109,9 +120,10 @@ class WordEncoder:
     def _look_up(self, words: list[str | None], ends: list[int]) -> tuple[np.ndarray, np.ndarray]:
         if len(self.number) > REMEMBERED:
             self._forget()
-        if new := list(set(words) - self.number.keys()):
-            self._learn(new)
         numbers = np.fromiter(map(self.number.__getitem__, words), dtype=np.int64, count=len(words))
+        if self.number.new:
+            self._learn(self.number.new)
+            self.number.new = []
         starts = np.array(self.starts)
         first, size = starts[numbers], np.diff(starts)[numbers]
         total = np.cumsum(size)
@@ -154,6 +166,12 @@ def token_ids(docs: DataFrame, text_col: str, tokenizer_file: str, end_id: int)
     return rows.mapInArrow(lambda batches: encoded(batches, text_col, tokenizer_file, end_id), schema)
 
 
+def crc32_of(lists: pa.ListArray) -> pa.Array:
+    """CRC-32 of each list of ids, as little-endian 32-bit integers."""
+    values, ends = lists.values.to_numpy(zero_copy_only=False).astype("<i4"), lists.offsets.to_numpy()
+    return pa.array([zlib.crc32(values[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.int64())
+
+
 def with_crc32(rows: DataFrame) -> DataFrame:
     """``rows`` with the CRC-32 of each ``tokens`` list, as little-endian 32-bit integers, instead of the list."""
     others = [c for c in rows.columns if c not in ("tokens", "ids_crc32")]
@@ -161,11 +179,7 @@ def with_crc32(rows: DataFrame) -> DataFrame:
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column("tokens")
-            values, ends = lists.values.to_numpy(zero_copy_only=False).astype("<i4"), lists.offsets.to_numpy()
-            sums = [zlib.crc32(values[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in others), pa.array(sums, pa.int64())], [*others, "ids_crc32"]
-            )
+            columns = [*(batch.column(c) for c in others), crc32_of(batch.column("tokens"))]
+            yield pa.RecordBatch.from_arrays(columns, [*others, "ids_crc32"])
 
     return rows.select(*others, "tokens").mapInArrow(each, schema)
