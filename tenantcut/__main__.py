@@ -41,21 +41,31 @@ def main(argv: list[str] | None = None) -> int:
     one.add_argument("--tenant", required=True)
     one.add_argument("--app", help="application name (default: the tenant name)")
     many = sub.add_parser("split-all", help="write many tenants' datasets in one job")
-    many.add_argument("--tenant", action="append", default=[], help="NAME or NAME=APP; repeatable; default every tenant")
+    many.add_argument("--tenant", action="append", default=[], help="NAME or NAME=APP; repeatable; default every typed tenant")
     for sp in (one, many):
-        sp.add_argument("--snapshot", required=True, help="folder with one <table>.parquet per table")
+        sp.add_argument(
+            "--snapshot", required=True, help="folder with one <table>.parquet per table, or catalog:DATABASE"
+        )
+        sp.add_argument(
+            "--table", action="append", default=[], metavar="NAME=STORED", help="a table that is stored under another name"
+        )
         sp.add_argument("--out", required=True, help="new output folder")
         sp.add_argument("--full", action="store_true", help="use the complete 73-table manifest")
     args = p.parse_args(argv)
 
     spark = configure(SparkSession.builder.appName(f"tenantcut {args.command}").getOrCreate())
+    stored_as = dict(x.split("=", 1) for x in args.table)
     manifest = FULL if args.full else SNAPSHOT
     if args.command == "split-tenant":
-        report = runs.run_split_tenant(spark, args.snapshot, manifest, args.tenant, args.app or args.tenant, args.out)
+        report = runs.run_split_tenant(
+            spark, args.snapshot, manifest, args.tenant, args.app or args.tenant, args.out, stored_as=stored_as
+        )
     else:
         names, apps = _pairs(args.tenant)
-        report = runs.run_split_all(spark, args.snapshot, manifest, names or None, apps, args.out)
-    report.orderBy(*report.columns[:2]).show(1000, truncate=False)
+        report = runs.run_split_all(spark, args.snapshot, manifest, names or None, apps, args.out, stored_as=stored_as)
+        for row in spark.read.schema("tenant string").parquet(f"{args.out}/{runs.LEFT_OUT}").collect():
+            print(f"left out, because its type is unknown: {row.tenant!r}")
+    report.orderBy(*report.columns[:2]).show(report.count(), truncate=False)
     return 0
 
 

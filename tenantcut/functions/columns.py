@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType
+from pyspark.sql.types import AtomicType, BooleanType, DataType
 
 
 def predicate(value: Column | str) -> Column:
@@ -43,9 +43,10 @@ def reference_match(df: DataFrame, column: str, key: str) -> Column:
     A NULL never matches, but as a join key every NULL hashes to the same
     shuffle partition, and a nullable reference can hold a large share of a
     table.  The key used for partitioning is therefore the reference itself
-    or, for NULL, a negative stand-in derived from the row's first column; the
+    or, for NULL, a negative stand-in derived from the row's first other column; the
     ``IS NOT NULL`` half of the condition keeps stand-ins from matching.
     """
-    row = F.col(df.columns[0])
-    spread = F.coalesce(F.col(column), F.lit(-1) - F.pmod(F.xxhash64(row), F.lit(NULL_SPREAD)))
+    others = [f.name for f in df.schema.fields if f.name != column and isinstance(f.dataType, AtomicType)]
+    row = [F.col(c) for c in others[:1]] or [F.col(column)]
+    spread = F.coalesce(F.col(column), F.lit(-1) - F.pmod(F.xxhash64(*row), F.lit(NULL_SPREAD)))
     return (spread == F.col(key)) & F.col(column).isNotNull()

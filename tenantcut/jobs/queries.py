@@ -23,7 +23,7 @@ from tenantcut.operators.prune import (
     prune,
     prune_by_entitlement,
 )
-from tenantcut.operators.tenants import resolve_tenant, tenant_names
+from tenantcut.operators.tenants import resolve_tenant
 from tenantcut.operators.update import remap_references
 from tenantcut.plans.split import split_all, split_tenant
 from tenantcut.presets.retail_crm import (
@@ -46,6 +46,8 @@ EXAMPLE_TENANT = "Zarya Optics"
 
 LENS_RULES = "lensesprices"
 LENS_LINKS = "franchisestypes_lensesprices"
+# Tables that refer to each other; none of them needs the tenant's type.
+REFERRING_TABLES = [n for n in SNAPSHOT_TABLES if n not in ("franchise", LENS_RULES, LENS_LINKS)]
 
 
 def _tenant(spark: SparkSession, tenant: str | None) -> str:
@@ -317,7 +319,7 @@ def tenant_orphans_query(spark, snapshot_dir, tenant=None, app_name=None):
     """Kept rows whose non-NULL reference finds no kept target row."""
     t = _tables(spark, snapshot_dir)
     name = _tenant(spark, tenant)
-    copy = split_tenant(t, SNAPSHOT, name, _app(spark, name, app_name), names=SNAPSHOT_TABLES)
+    copy = split_tenant(t, SNAPSHOT, name, _app(spark, name, app_name), names=REFERRING_TABLES)
     return find_orphans(copy.tables, SNAPSHOT.references)
 
 
@@ -430,8 +432,7 @@ def all_tenants_reevaluationgoods(spark, snapshot_dir):
 def all_tenants_orphans_query(spark, snapshot_dir):
     """Per tenant name, kept rows whose non-NULL reference finds no kept target row of that tenant."""
     t = _tables(spark, snapshot_dir)
-    names = [n for n in SNAPSHOT_TABLES if n not in ("franchise", LENS_RULES, LENS_LINKS)]
-    return split_all(t, SNAPSHOT, names=names, reuse=True).orphans()
+    return split_all(t, SNAPSHOT, names=REFERRING_TABLES, reuse=True).orphans()
 
 
 # --------------------------------------------------------------------------- runs
@@ -444,20 +445,10 @@ def split_tenant_query(spark, snapshot_dir, tenant=None, app_name=None, out_dir=
     return run_split_tenant(spark, snapshot_dir, SNAPSHOT, name, _app(spark, name, app_name), out)
 
 
-def typed_tenant_names(spark, snapshot_dir) -> list[str]:
-    """Tenant names whose type is known, the ones a full split can serve."""
-    t = _tables(spark, snapshot_dir)
-    from tenantcut.operators.tenants import tenant_types
-
-    types = tenant_types(t["franchise"])
-    return [n for n in tenant_names(t["franchise"]) if types.get(n) is not None]
-
-
 def split_all_query(spark, snapshot_dir, tenants=None, app_names=None, out_dir=None):
     """Write many tenants' copies in one job; return rows left per tenant and table.
 
     ``tenants`` defaults to every tenant name whose type is known.
     """
-    names = list(tenants) if tenants is not None else typed_tenant_names(spark, snapshot_dir)
     out = out_dir or new_output_dir(spark, "split-all")
-    return run_split_all(spark, snapshot_dir, SNAPSHOT, names, app_names, out)
+    return run_split_all(spark, snapshot_dir, SNAPSHOT, tenants, app_names, out)

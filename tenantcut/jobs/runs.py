@@ -12,7 +12,7 @@ import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,6 +27,7 @@ AUDIT = "_audit"
 ORPHANS = "_orphans"
 SCHEMAS = "_schemas"
 SUMMARY = "_share_summary"
+LEFT_OUT = "_left_out"
 
 
 def _check_target(snapshot_dir: str, out_dir: str) -> None:
@@ -47,10 +48,13 @@ def _exists(spark: SparkSession, path: str, schema: StructType | None = None) ->
         return None
 
 
-def load(spark: SparkSession, snapshot_dir: str, manifest: Manifest, extra: Sequence[str] = ()) -> dict[str, DataFrame]:
+def load(
+    spark: SparkSession, snapshot_dir: str, manifest: Manifest, extra: Sequence[str] = (),
+    stored_as: Mapping[str, str] | None = None,
+) -> dict[str, DataFrame]:
     """Read and validate every table ``manifest`` uses (plus ``extra`` pass-through tables)."""
     names = list(dict.fromkeys(list(manifest.input_tables()) + list(extra)))
-    tables = read_snapshot(spark, snapshot_dir, names)
+    tables = read_snapshot(spark, snapshot_dir, names, stored_as)
     validate_snapshot(tables, manifest)
     return tables
 
@@ -63,6 +67,7 @@ def run_split_tenant(
     app_name: str,
     out_dir: str,
     extra: Sequence[str] = (),
+    stored_as: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Write one tenant's complete dataset under ``out_dir`` and return its audit.
 
@@ -72,7 +77,7 @@ def run_split_tenant(
     ``<out>/_complete``.
     """
     _check_target(snapshot_dir, out_dir)
-    tables = load(spark, snapshot_dir, manifest, extra)
+    tables = load(spark, snapshot_dir, manifest, extra, stored_as)
     return write_tenant_copy(spark, tables, manifest, tenant, app_name, out_dir)
 
 
@@ -104,7 +109,7 @@ def write_tenant_copy(
 def done_tenants(spark: SparkSession, out_dir: str) -> set[str]:
     """Tenants whose every table has been written (their marker exists)."""
     m = _exists(spark, f"{out_dir}/{MARKER}", StructType.fromDDL("tables int, tenant string"))
-    return set() if m is None else {r.tenant for r in m.select("tenant").distinct().collect()}
+    return set() if m is None else {r.tenant or "" for r in m.select("tenant").distinct().collect()}
 
 
 def run_split_all(
@@ -115,18 +120,20 @@ def run_split_all(
     app_names: AppNames,
     out_dir: str,
     extra: Sequence[str] = (),
+    stored_as: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Write every listed tenant's dataset under ``out_dir``, partitioned by tenant.
 
     Layout: ``<out>/<table>/tenant=<name>/`` per table, ``<out>/_schemas``
     (each table's schema, so tables that end empty keep their columns),
-    ``<out>/_share_summary`` and ``<out>/_complete/tenant=<name>/`` per
+    ``<out>/_share_summary``, ``<out>/_left_out`` (tenants without a type,
+    which are left out when ``tenants`` is None) and ``<out>/_complete/tenant=<name>/`` per
     finished tenant.  Tenants with a marker are skipped; the partitions of the
     others are replaced, so a rerun after a stop yields the same data.
     Returns ``(tenant, table_name, rows_left)``.
     """
     _check_target(snapshot_dir, out_dir)
-    tables = load(spark, snapshot_dir, manifest, extra)
+    tables = load(spark, snapshot_dir, manifest, extra, stored_as)
     return write_all_tenants(spark, tables, manifest, tenants, app_names, out_dir)
 
 
@@ -141,6 +148,8 @@ def write_all_tenants(
     """Write every listed tenant's copy of ``tables`` under ``out_dir`` (layout of :func:`run_split_all`)."""
     validate_snapshot(tables, manifest)
     full = split_all(tables, manifest, tenants, app_names)
+    left_out = spark.createDataFrame([(t,) for t in full.left_out], "tenant string").coalesce(1)
+    write_table(left_out, f"{out_dir}/{LEFT_OUT}", mode="overwrite")
     finished = done_tenants(spark, out_dir)
     pending = [t for t in full.tenants if t not in finished]
     if pending:
@@ -153,7 +162,9 @@ def write_all_tenants(
             for n, df in todo.tables.items()
         )
         summary_names = [n for n in todo.tables if not manifest.needs_type([n])]
-        write_table(full.share_summary(summary_names), f"{out_dir}/{SUMMARY}", mode="overwrite")
+        # Who shares a row does not depend on which tenants are written.
+        every = split_all(tables, manifest, None, names=summary_names, lookups_from=full)
+        write_table(every.share_summary(summary_names), f"{out_dir}/{SUMMARY}", mode="overwrite")
         if manifest.references:
             schemas = read_schemas(spark, out_dir)
             written = {
@@ -187,14 +198,20 @@ def read_tenant_table(
     if name not in schemas:
         raise SnapshotError(f"no table {name!r} under {out_dir}")
     schema = schemas[name]
-    return spark.read.schema(schema).parquet(f"{out_dir}/{name}").select(*schema.fieldNames())
+    rows = spark.read.schema(schema).parquet(f"{out_dir}/{name}").select(*schema.fieldNames())
+    return rows.withColumn("tenant", _tenant_name())
+
+
+def _tenant_name() -> Column:
+    """The tenant of a partition; folders cannot tell an empty name from NULL, and no tenant is NULL."""
+    return F.coalesce("tenant", F.lit("")).alias("tenant")
 
 
 def split_all_counts(spark: SparkSession, out_dir: str, names: Sequence[str], tenants: Sequence[str]) -> DataFrame:
     """``(tenant, table_name, rows_left)`` for every finished tenant and table, zeros included."""
-    done = spark.read.schema("tables int, tenant string").parquet(f"{out_dir}/{MARKER}").where(
-        F.col("tenant").isin(list(tenants))
-    ).select("tenant").distinct()
+    done = spark.read.schema("tables int, tenant string").parquet(f"{out_dir}/{MARKER}").select(
+        _tenant_name()
+    ).where(F.col("tenant").isin(list(tenants))).distinct()
     parts = []
     schemas = read_schemas(spark, out_dir)
     for name in names:

@@ -271,8 +271,11 @@ class _AllTenants:
         self.m = m
         franchise = tables[m.tenant_table]
         self.all_names = tenant_names(franchise, m.name_column)
+        typed = tenant_types(franchise, m.tenant_key, m.name_column, m.type_column) if m.needs_type(selected) else None
+        self.left_out: list[str] = []
         if tenants is None:
-            targets = list(self.all_names)
+            targets = [n for n in self.all_names if typed is None or typed.get(n) is not None]
+            self.left_out = [n for n in self.all_names if n not in targets]
         else:
             known = set(self.all_names)
             targets = list(dict.fromkeys(tenants))
@@ -289,9 +292,11 @@ class _AllTenants:
         else:
             self.apps = {n: app_names.get(n, n) for n in targets}
         self.types: dict[str, str | None] = {}
-        if m.needs_type(selected):
-            all_types = tenant_types(franchise, m.tenant_key, m.name_column, m.type_column)
-            self.types = {n: all_types.get(n) for n in targets}
+        clash = [n for n in selected if "tenant" in tables[n].columns]
+        if clash:
+            raise ValueError(f"table {clash[0]!r} has a column 'tenant', the name that the result uses; rename it first")
+        if typed is not None:
+            self.types = {n: typed.get(n) for n in targets}
             missing = [n for n in targets if self.types[n] is None]
             if missing:
                 raise TenantTypeError(f"tenant {missing[0]!r} has no type; price rules cannot be judged")
@@ -485,6 +490,11 @@ class AllTenantsSplit:
     tables: dict[str, DataFrame]
     plan: "_AllTenants" = field(repr=False)
 
+    @property
+    def left_out(self) -> list[str]:
+        """Tenants that were not asked for by name and cannot be split for, because their type is unknown."""
+        return self.plan.left_out
+
     def orphans(self, references=None) -> DataFrame:
         """Per tenant, kept rows whose non-NULL reference finds no kept target row of the same tenant."""
         refs = self.plan.m.references if references is None else references
@@ -519,7 +529,9 @@ def split_all(
 ) -> AllTenantsSplit:
     """Every requested tenant's copy of each table in one plan per table.
 
-    ``tenants`` defaults to every distinct non-NULL tenant name.  Ownership is
+    ``tenants`` defaults to every distinct non-NULL tenant name, without those
+    that have no type if a selected table needs it (``left_out`` names them).
+    Ownership is
     always judged against all tenant rows, also those not requested.  Fails
     before building any plan when a requested name is unknown, or when a
     selected table needs the tenant type and some requested tenant has none.

@@ -30,12 +30,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder jobs write under.
 
     This is ``spark.checkpoint.dir`` (or the context's checkpoint folder);
-    without one, a ``_tenantcut`` folder in the session's warehouse.
+    without one, a ``_tenantcut`` folder in the warehouse of a local session.
+    On a cluster the setting is required, because executors do not share
+    local folders.
     """
     d = spark.sparkContext.getCheckpointDir()
     if not d:
         d = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not d:
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         d = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_tenantcut"
     return d.rstrip("/")
 

@@ -29,6 +29,10 @@ class SnapshotError(ValueError):
     """A table or column the split depends on is missing or has the wrong type."""
 
 
+#: A snapshot location that starts with this names a database of the session's catalogue.
+CATALOGUE = "catalog:"
+
+
 def table_path(root: str, name: str) -> str:
     """Where table ``name`` lives under a snapshot folder: ``<root>/<name>.parquet``."""
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -36,14 +40,23 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     try:
+        if root.startswith(CATALOGUE):
+            return spark.table(f"{root.removeprefix(CATALOGUE)}.`{name}`")
         return spark.read.parquet(table_path(root, name))
     except AnalysisException as exc:
         raise SnapshotError(f"table {name!r} is missing under {root}") from exc
 
 
-def read_snapshot(spark: SparkSession, root: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    """Read the named tables of one snapshot folder, failing on the first missing table."""
-    return {n: read_table(spark, root, n) for n in names}
+def read_snapshot(
+    spark: SparkSession, root: str, names: Iterable[str], stored_as: Mapping[str, str] | None = None
+) -> dict[str, DataFrame]:
+    """Read the named tables of one snapshot, failing on the first missing table.
+
+    ``root`` is a folder of Parquet files or ``catalog:`` and a database name.
+    ``stored_as`` gives the stored name of tables that are called otherwise there.
+    """
+    stored = stored_as or {}
+    return {n: read_table(spark, root, stored.get(n, n)) for n in names}
 
 
 def _kind_ok(kind: str, dt: DataType) -> bool:
@@ -73,5 +86,6 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None, mode:
     """Write one table as Parquet.  The default mode refuses to overwrite anything."""
     w = df.write.mode(mode)
     if partition_by:
-        w = w.partitionBy(partition_by)
+        # Replace only the partitions that ``df`` has rows for, whatever the session's setting.
+        w = w.partitionBy(partition_by).option("partitionOverwriteMode", "dynamic")
     w.parquet(path)

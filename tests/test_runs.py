@@ -10,7 +10,8 @@ import pytest
 
 from tenantcut.jobs import runs
 from tenantcut.plans.manifest import Manifest
-from tenantcut.presets.retail_crm import FULL
+from tenantcut.jobs.queries import tenant_orphans_query
+from tenantcut.presets.retail_crm import FULL, SNAPSHOT
 from tenantcut.sources.snapshot import SnapshotError
 from tests import fixture
 
@@ -84,3 +85,54 @@ def test_rerun_redoes_only_unfinished_tenants_and_matches_a_fresh_run(spark, som
     got = {(r.tenant, r.table_name): r.rows_left for r in counts.collect()}
     assert len(got) == len(names) * len(RESUMED)
     assert got[("north", "franchise")] == 0
+
+
+def test_adding_a_tenant_under_stock_settings_keeps_the_finished_ones(spark, some_tables):
+    setting = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "static")
+    try:
+        out = fresh()
+        runs.write_all_tenants(spark, some_tables, SOME, ["north"], None, out)
+        first = _data(spark, out, RESUMED)
+        runs.write_all_tenants(spark, some_tables, SOME, ["north", "south"], None, out)
+        both = _data(spark, out, RESUMED)
+    finally:
+        spark.conf.set(setting, before)
+    for name, rows in first.items():
+        assert Counter({r: n for r, n in both[name].items() if r[0] == "north"}) == rows
+
+
+def test_share_summary_does_not_depend_on_the_tenants_written(spark, some_tables):
+    found = []
+    for names in (["north"], ["north", "south", "hub"]):
+        out = fresh()
+        runs.write_all_tenants(spark, some_tables, SOME, names, None, out)
+        found.append({tuple(r) for r in spark.read.parquet(f"{out}/_share_summary").collect()})
+    assert found[0] == found[1]
+
+
+def test_a_table_with_a_tenant_column_is_refused(spark, some_tables):
+    tables = {**some_tables, "users": some_tables["users"].selectExpr("*", "1 AS tenant")}
+    with pytest.raises(ValueError, match="column 'tenant'"):
+        runs.write_all_tenants(spark, tables, SOME, ["north"], None, fresh())
+
+
+def test_an_empty_tenant_name_is_read_back_as_it_is(spark, some_tables):
+    franchise = some_tables["franchise"].selectExpr(
+        *[("if(name = 'north', '', name) AS name" if c == "name" else c) for c in some_tables["franchise"].columns]
+    )
+    out = fresh()
+    counts = runs.write_all_tenants(spark, {**some_tables, "franchise": franchise}, SOME, [""], None, out)
+    assert runs.done_tenants(spark, out) == {""}
+    assert {r.tenant for r in counts.collect()} == {""}
+    assert {r.tenant for r in runs.read_tenant_table(spark, out, "departments").collect()} == {""}
+
+
+def test_tenants_without_a_type_are_named(spark, sf0001):
+    out = fresh()
+    runs.run_split_all(spark, sf0001, SNAPSHOT, None, None, out)
+    left = {r.tenant for r in spark.read.parquet(f"{out}/_left_out").collect()}
+    assert left and left.isdisjoint(runs.done_tenants(spark, out))
+    for name in left:
+        assert tenant_orphans_query(spark, sf0001, tenant=name).count() > 0
