@@ -130,10 +130,8 @@ def _template_matches(rows: DataFrame, templates: Mapping[str, str], containment
     rare = sorted({p[0] for p in prefixes if counted.get(p[0])})
 
     # Texts without any rare word end here.  Positions count from 1: the leading space gives an empty first part.
-    any_rare = F.lit(False)
-    for word in rare:
-        any_rare = any_rare | F.contains("spaced", F.lit(f" {word} "))
-    candidates = rows.where(any_rare & (F.col("n_words") > 0)).withColumn("words", words)
+    has_rare = F.arrays_overlap(words, F.array(*[F.lit(w) for w in rare]).cast("array<string>"))
+    candidates = rows.where(has_rare).select("doc_id", "text_code", words.alias("words"))
     at = F.filter(F.transform("words", lambda w, i: F.when(w.isin(rare), F.struct(w.alias("word"), i.alias("at")))), lambda x: x.isNotNull())
     hits = candidates.select("doc_id", "text_code", F.explode(_with_blocks(at, max((p[-1] for p in prefixes), default=1))).alias("hit"))
     joined = hits.select("doc_id", "text_code", "hit.*").join(F.broadcast(index), "word")  # the index holds template words only
