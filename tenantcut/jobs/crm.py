@@ -13,15 +13,18 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenantcut.jobs.queries import chosen_app, chosen_tenant
 from tenantcut.jobs.runs import write_all_tenants, write_tenant_copy
-from tenantcut.operators.checks import audit_counts
+from tenantcut.operators.checks import audit_counts, find_orphans_at_once
 from tenantcut.plans.split import AppNames, split_tenant
 from tenantcut.presets.retail_crm import (
     DOCUMENT_LINES,
     EMPTIED_CATALOGUES,
     FULL,
     PRODUCT_SUBTYPES,
+    references_by_name,
 )
+from tenantcut.sources.crm_export import read_crm_export
 from tenantcut.sources.snapshot import validate_snapshot
 
 STOCK_DOCUMENTS = ("revisions", "cancellations", "orderstosuppliers") + tuple(
@@ -108,3 +111,20 @@ def full_split_all(
 ) -> DataFrame:
     """The whole migration for many tenants in one job; returns rows left per tenant and table."""
     return write_all_tenants(spark, tables, FULL, tenants, app_names, out_dir)
+
+
+def full_value_changes(spark: SparkSession, folder: str, tenant: str | None = None, app_name: str | None = None) -> DataFrame:
+    """Every value the whole migration changes in rows it keeps, reset settings included, old and new as text."""
+    name = chosen_tenant(spark, tenant)
+    tables = read_crm_export(spark, folder)
+    return split_tenant(tables, FULL, name, chosen_app(spark, name, app_name), names=[]).changes()
+
+
+def full_orphans(spark: SparkSession, folder: str, tenant: str | None = None, app_name: str | None = None) -> DataFrame:
+    """Kept rows of the whole migration that a database with foreign keys would reject."""
+    name = chosen_tenant(spark, tenant)
+    tables = read_crm_export(spark, folder)
+    references = references_by_name({t: df.columns for t, df in tables.items()})
+    needed = dict.fromkeys([r.table for r in references] + [r.target for r in references])
+    copy = split_tenant(tables, FULL, name, chosen_app(spark, name, app_name), names=needed, reuse=True)
+    return find_orphans_at_once(copy.tables, references)

@@ -50,11 +50,11 @@ LENS_LINKS = "franchisestypes_lensesprices"
 REFERRING_TABLES = [n for n in SNAPSHOT_TABLES if n not in ("franchise", LENS_RULES, LENS_LINKS)]
 
 
-def _tenant(spark: SparkSession, tenant: str | None) -> str:
+def chosen_tenant(spark: SparkSession, tenant: str | None) -> str:
     return tenant if tenant is not None else setting(spark, "tenant", EXAMPLE_TENANT)
 
 
-def _app(spark: SparkSession, tenant: str, app_name: str | None) -> str:
+def chosen_app(spark: SparkSession, tenant: str, app_name: str | None) -> str:
     return app_name if app_name is not None else setting(spark, "app", tenant)
 
 
@@ -68,7 +68,7 @@ def _ftype(spark: SparkSession, tables, tenant: str | None, ftype: str | None) -
     conf = setting(spark, "franchise_type")
     if conf is not None:
         return conf
-    return resolve_tenant(tables["franchise"], _tenant(spark, tenant)).require_type()
+    return resolve_tenant(tables["franchise"], chosen_tenant(spark, tenant)).require_type()
 
 
 def _keys_as(keys: DataFrame, name: str) -> DataFrame:
@@ -81,14 +81,14 @@ def _keys_as(keys: DataFrame, name: str) -> DataFrame:
 def foreign_tenants_query(spark, snapshot_dir, tenant=None):
     """Tenant rows named non-NULL and not exactly the tenant: ``id``."""
     t = _tables(spark, snapshot_dir)
-    name = resolve_tenant(t["franchise"], _tenant(spark, tenant)).name
+    name = resolve_tenant(t["franchise"], chosen_tenant(spark, tenant)).name
     return _keys_as(foreign_keys(t, by_tenant("franchise"), name), "id")
 
 
 def foreign_departments_query(spark, snapshot_dir, tenant=None):
     """Departments of another tenant (workshops included): ``id, franchise``."""
     t = _tables(spark, snapshot_dir)
-    name = resolve_tenant(t["franchise"], _tenant(spark, tenant)).name
+    name = resolve_tenant(t["franchise"], chosen_tenant(spark, tenant)).name
     keys = foreign_keys(t, by_tenant("franchise"), name)
     return t["departments"].join(keys, F.col("franchise") == F.col(KEY), "left_semi").select("id", "franchise")
 
@@ -96,28 +96,28 @@ def foreign_departments_query(spark, snapshot_dir, tenant=None):
 def foreign_orders_query(spark, snapshot_dir, tenant=None):
     """Orders placed in another tenant's department: ``id``."""
     t = _tables(spark, snapshot_dir)
-    name = resolve_tenant(t["franchise"], _tenant(spark, tenant)).name
+    name = resolve_tenant(t["franchise"], chosen_tenant(spark, tenant)).name
     return _keys_as(foreign_keys(t, ORDER_PATH, name), "id")
 
 
 def foreign_users_query(spark, snapshot_dir, tenant=None):
     """Users working in another tenant's department, sentinels included: ``id``."""
     t = _tables(spark, snapshot_dir)
-    name = resolve_tenant(t["franchise"], _tenant(spark, tenant)).name
+    name = resolve_tenant(t["franchise"], chosen_tenant(spark, tenant)).name
     return _keys_as(foreign_keys(t, through("employee", "users", USER_PATH), name), "id")
 
 
 def foreign_clients_query(spark, snapshot_dir, tenant=None):
     """Client cards tagged with another tenant, the anonymous client included: ``id``."""
     t = _tables(spark, snapshot_dir)
-    name = resolve_tenant(t["franchise"], _tenant(spark, tenant)).name
+    name = resolve_tenant(t["franchise"], chosen_tenant(spark, tenant)).name
     return _keys_as(foreign_keys(t, through("client_id", "client_cards", by_tenant("franchise")), name), "id")
 
 
 def foreign_reevaluations_query(spark, snapshot_dir, tenant=None):
     """Distinct repricing ids with a line in another tenant's department: ``reeval_id``."""
     t = _tables(spark, snapshot_dir)
-    name = resolve_tenant(t["franchise"], _tenant(spark, tenant)).name
+    name = resolve_tenant(t["franchise"], chosen_tenant(spark, tenant)).name
     keys = foreign_keys(t, by_department("dept_id"), name)
     return _keys_as(parent_keys_of_children(t["reevaluationgoods"], "reeval_id", "dept_id", keys), "reeval_id")
 
@@ -173,14 +173,14 @@ def price_rules_by_type_query(spark, snapshot_dir):
 def tenant_lookup_query(spark, snapshot_dir, tenant=None):
     """The tenant's own rows: ``id, type``; fails on an unknown name."""
     t = _tables(spark, snapshot_dir)
-    name = resolve_tenant(t["franchise"], _tenant(spark, tenant)).name
+    name = resolve_tenant(t["franchise"], chosen_tenant(spark, tenant)).name
     return t["franchise"].where(F.col("name") == F.lit(name)).select("id", "type")
 
 
 def tenant_home_office_query(spark, snapshot_dir, tenant=None):
     """The tenant's offices, candidates for the sentinel users' department: ``id``."""
     t = _tables(spark, snapshot_dir)
-    info = resolve_tenant(t["franchise"], _tenant(spark, tenant))
+    info = resolve_tenant(t["franchise"], chosen_tenant(spark, tenant))
     return t["departments"].where(
         (F.col("department_type") == F.lit(OFFICE)) & F.col("franchise").isin(list(info.ids))
     ).select("id")
@@ -207,14 +207,14 @@ def rehome_sentinels_query(spark, snapshot_dir, tenant=None, app_name=None):
 def prune_services_by_order_query(spark, snapshot_dir, tenant=None):
     """Order lines kept by the tenant: lines of foreign orders go, nothing else changes."""
     t = _tables(spark, snapshot_dir)
-    name = resolve_tenant(t["franchise"], _tenant(spark, tenant)).name
+    name = resolve_tenant(t["franchise"], chosen_tenant(spark, tenant)).name
     return prune(t["services"], "order_id", foreign_keys(t, ORDER_PATH, name))
 
 
 def remap_service_employees_query(spark, snapshot_dir, tenant=None):
     """Every order line, with foreign staff replaced by the system user."""
     t = _tables(spark, snapshot_dir)
-    name = resolve_tenant(t["franchise"], _tenant(spark, tenant)).name
+    name = resolve_tenant(t["franchise"], chosen_tenant(spark, tenant)).name
     keys = foreign_keys(t, through("employee", "users", USER_PATH), name)
     return remap_references(t["services"], "employee", keys, SYSTEM_USER, "employee IS NOT NULL")
 
@@ -222,7 +222,7 @@ def remap_service_employees_query(spark, snapshot_dir, tenant=None):
 def remapped_user_references_query(spark, snapshot_dir, tenant=None):
     """Per foreign user, the kept order lines handed to the system user: ``user_id, rows``."""
     t = _tables(spark, snapshot_dir)
-    name = resolve_tenant(t["franchise"], _tenant(spark, tenant)).name
+    name = resolve_tenant(t["franchise"], chosen_tenant(spark, tenant)).name
     kept = prune(t["services"], "order_id", foreign_keys(t, ORDER_PATH, name))
     users = foreign_keys(t, through("employee", "users", USER_PATH), name).distinct()
     lines = kept.where(F.col("employee") != F.lit(SYSTEM_USER)).join(
@@ -237,8 +237,8 @@ def remapped_user_references_query(spark, snapshot_dir, tenant=None):
 def tenant_copy(spark, snapshot_dir, table, tenant=None, app_name=None) -> DataFrame:
     """One table of the tenant's copy."""
     t = _tables(spark, snapshot_dir)
-    name = _tenant(spark, tenant)
-    return split_tenant(t, SNAPSHOT, name, _app(spark, name, app_name), names=[table]).tables[table]
+    name = chosen_tenant(spark, tenant)
+    return split_tenant(t, SNAPSHOT, name, chosen_app(spark, name, app_name), names=[table]).tables[table]
 
 
 def tenant_franchise(spark, snapshot_dir, tenant=None, app_name=None):
@@ -304,22 +304,22 @@ def tenant_lensesprices(spark, snapshot_dir, tenant=None, app_name=None):
 def tenant_exempted_rows_query(spark, snapshot_dir, tenant=None, app_name=None):
     """Rows kept only through an exemption: ``table_name, row_id``."""
     t = _tables(spark, snapshot_dir)
-    name = _tenant(spark, tenant)
-    return split_tenant(t, SNAPSHOT, name, _app(spark, name, app_name), names=[]).exempted()
+    name = chosen_tenant(spark, tenant)
+    return split_tenant(t, SNAPSHOT, name, chosen_app(spark, name, app_name), names=[]).exempted()
 
 
 def tenant_value_changes_query(spark, snapshot_dir, tenant=None, app_name=None):
     """Every value the tenant's split changes in kept rows, old and new, as text."""
     t = _tables(spark, snapshot_dir)
-    name = _tenant(spark, tenant)
-    return split_tenant(t, SNAPSHOT, name, _app(spark, name, app_name), names=[]).changes()
+    name = chosen_tenant(spark, tenant)
+    return split_tenant(t, SNAPSHOT, name, chosen_app(spark, name, app_name), names=[]).changes()
 
 
 def tenant_orphans_query(spark, snapshot_dir, tenant=None, app_name=None):
     """Kept rows whose non-NULL reference finds no kept target row."""
     t = _tables(spark, snapshot_dir)
-    name = _tenant(spark, tenant)
-    copy = split_tenant(t, SNAPSHOT, name, _app(spark, name, app_name), names=REFERRING_TABLES)
+    name = chosen_tenant(spark, tenant)
+    copy = split_tenant(t, SNAPSHOT, name, chosen_app(spark, name, app_name), names=REFERRING_TABLES)
     return find_orphans(copy.tables, SNAPSHOT.references)
 
 
@@ -440,9 +440,9 @@ def all_tenants_orphans_query(spark, snapshot_dir):
 
 def split_tenant_query(spark, snapshot_dir, tenant=None, app_name=None, out_dir=None):
     """Write the tenant's whole copy to a new folder; return rows before and after per table."""
-    name = _tenant(spark, tenant)
+    name = chosen_tenant(spark, tenant)
     out = out_dir or new_output_dir(spark, "split-tenant")
-    return run_split_tenant(spark, snapshot_dir, SNAPSHOT, name, _app(spark, name, app_name), out)
+    return run_split_tenant(spark, snapshot_dir, SNAPSHOT, name, chosen_app(spark, name, app_name), out)
 
 
 def split_all_query(spark, snapshot_dir, tenants=None, app_names=None, out_dir=None):

@@ -165,6 +165,7 @@ class _OneTenant:
             tracked: list[str] = []
             for s in steps:
                 cols = list(s.values) if isinstance(s, Assign) else [s.column] if isinstance(s, Remap) else []
+                cols += [s.value_column] if isinstance(s, OverrideSettings) else []
                 tracked += [c for c in cols if c not in tracked]
             if not tracked:
                 continue

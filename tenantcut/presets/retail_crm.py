@@ -9,6 +9,8 @@ catalogue, stock and news tables of the complete database, is ``FULL``.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from tenantcut.operators.checks import Reference
 from tenantcut.operators.ownership import Hop
 from tenantcut.plans.manifest import (
@@ -301,6 +303,41 @@ FULL_REFERENCES = COPY_REFERENCES + tuple(
     Reference("discountsdetalizations", "common_discount", "discounts"),
 ) + tuple(Reference(t, "id", "goods") for t in PRODUCT_SUBTYPES)
 
+# What a column refers to, wherever the complete database has a column of this name.
+REFERENCE_COLUMNS = {
+    "order_id": "shop_orders",
+    "department": "departments",
+    "department_id": "departments",
+    "dept_id": "departments",
+    "location": "departments",
+    "user_id": "users",
+    "employee": "users",
+    "author_id": "users",
+    "doctor_id": "users",
+    "client_id": "client_cards",
+    "prescription_id": "prescriptions",
+    "reeval_id": "reevaluation",
+    "revision_id": "revisions",
+    "cancellation_id": "cancellations",
+    "ordertosupplier_id": "orderstosuppliers",
+    "return_id": "returns",
+    "goods_id": "goods",
+    "service_id": "services",
+    "payment_id": "orderspayments",
+    "section_id": "orderspaymentssections",
+    "discount_id": "discounts",
+    "common_discount": "discounts",
+    "servicetype": "servicestypes",
+    "servicetype_id": "servicestypes",
+}
+
+
+def references_by_name(columns: Mapping[str, Sequence[str]]) -> list[Reference]:
+    """Every foreign key of the tables whose columns are given, judged by column name."""
+    found = [Reference(t, c, REFERENCE_COLUMNS[c]) for t, names in columns.items() for c in names if c in REFERENCE_COLUMNS]
+    return found + [Reference(t, "id", "goods") for t in PRODUCT_SUBTYPES if t in columns]
+
+
 FULL = Manifest(
     tables=FULL_STEPS,
     unique_keys=SNAPSHOT_KEYS,
