@@ -9,6 +9,7 @@ column.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,7 +104,8 @@ def delete_city_rows(tables, tenant: str, app_name: str | None = None) -> DataFr
 
 def full_migration(spark: SparkSession, tables, tenant: str, app_name: str, out_dir: str) -> DataFrame:
     """The whole single-tenant migration of all 73 tables, written under ``out_dir``; returns the audit."""
-    return write_tenant_copy(spark, tables, FULL, tenant, app_name, out_dir)
+    references = tuple(references_by_name({t: df.columns for t, df in tables.items()}))
+    return write_tenant_copy(spark, tables, replace(FULL, references=references), tenant, app_name, out_dir)
 
 
 def full_split_all(

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tenantcut.operators.checks import find_orphans, table_counts
+from tenantcut.operators.checks import find_orphans, find_orphans_at_once, table_counts
 from tenantcut.plans.manifest import Manifest
 from tenantcut.plans.parallel import run_all
 from tenantcut.plans.split import AppNames, split_all, split_tenant
@@ -90,7 +90,7 @@ def write_tenant_copy(
     run_all(lambda n=n, df=df: write_table(df, f"{out_dir}/{n}") for n, df in copy.tables.items())
     written = {n: spark.read.parquet(f"{out_dir}/{n}") for n in copy.tables}
     if manifest.references:
-        write_table(find_orphans(written, manifest.references), f"{out_dir}/{ORPHANS}")
+        write_table(find_orphans_at_once(written, manifest.references), f"{out_dir}/{ORPHANS}")
     names = list(copy.tables)
     before = run_all(lambda n=n: tables[n].count() for n in names)
     left = run_all(lambda n=n: written[n].count() for n in names)

@@ -5,9 +5,10 @@ import os
 import duckdb
 import pytest
 
-from tenantcut.jobs.crm import full_orphans, full_value_changes
+from tenantcut.jobs.crm import full_migration, full_orphans, full_value_changes
 from tenantcut.operators.checks import Reference, find_orphans, find_orphans_at_once
 from tenantcut.presets.retail_crm import SETTINGS_OFF
+from tenantcut.sources.crm_export import read_crm_export
 
 TENANT = "Zarya Optics"
 
@@ -93,6 +94,13 @@ def test_orphans_of_the_whole_migration(spark, folder, db):
     assert _sorted(r for r in found if r.table_name in tables) == _sorted(expected)
 
 
+def test_migration_writes_the_same_orphans(spark, folder, tmp_path):
+    small = folder.replace("sf0.01", "sf0.001")
+    full_migration(spark, read_crm_export(spark, small), TENANT, TENANT, f"{tmp_path}/copy")
+    written = spark.read.parquet(f"{tmp_path}/copy/_orphans").collect()
+    assert written and _sorted(written) == _sorted(full_orphans(spark, small, TENANT).collect())
+
+
 def test_one_join_finds_the_same_orphans(spark):
     tables = {
         "lines": spark.createDataFrame([(1, 1, 7), (1, 1, 7), (2, None, 8), (3, 2, None)], "id long, a long, b int"),
