@@ -15,6 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tenantcut.llm import ngram_lm
 from tenantcut.llm.components import component_roots
 from tenantcut.llm.exact_dedup import mark_copies
 from tenantcut.llm.fingerprints import fingerprint_texts, within_radius
@@ -227,6 +228,17 @@ def test_language_model_base_scores_are_exact(docs, rows):
         assert r.score < 0
 
 
+def test_language_models_beyond_the_broadcast_limit_lose_no_pair(docs, monkeypatch):
+    def scores() -> dict[int, float]:
+        return {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") % 5 != 0).collect()}
+
+    monkeypatch.setattr(ngram_lm, "PART_BITS", 1 << 8)
+    whole = scores()
+    monkeypatch.setattr(ngram_lm, "MAX_BITS", 1 << 10)
+    monkeypatch.setattr(ngram_lm, "SCORE_TOKENS", 500)
+    assert scores() == pytest.approx(whole)
+
+
 def test_fingerprints_within_a_radius_equal_brute_force(spark, docs):
     prints = fingerprint_texts(docs, ["doc_id"], "text")
     assert prints.count() == docs.count()
