@@ -201,8 +201,7 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", tex
     log-frequency Bloom filter that grows with them, and a text is scored by
     probing it.  Every task holds the filter up to :data:`MAX_BITS`; a larger
     one stays in parts, to which the n-grams of the texts are sent.  The probability of a token mixes its share after the token
-    before it with its smoothed share overall.  Pairs that occur once say
-    little and are left to the smoothing.
+    before it with its smoothed share overall.
 
     Returns one row per input row: ``doc_id``, ``n_tokens``, ``n_known`` (tokens
     that occur in the training texts), ``train_tokens``, ``base_score`` (from
@@ -210,8 +209,7 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", tex
     text is an end alone.  Without training texts every token is unknown.
     """
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text")
-    counts = count_ngrams(docs.where(learn_from).select(text)).where("NOT pair OR n > 1")
-    counts = written(counts, "ngrams")
+    counts = written(count_ngrams(docs.where(learn_from).select(text)), "ngrams")
     tokens = counts.where("NOT pair").select(F.col("gram").alias("token"), "n")
     n, v = tokens.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     limit, frequent = _frequent(tokens)

@@ -228,6 +228,13 @@ def test_language_model_base_scores_are_exact(docs, rows):
         assert r.score < 0
 
 
+def test_word_pairs_seen_once_count(spark):
+    table = spark.createDataFrame([(1, "a b c d"), (2, "a b c d"), (3, "b a d c")], "doc_id long, text string")
+    found = {r.doc_id: r for r in score_texts(table, F.col("doc_id") == 1).collect()}
+    assert found[2].base_score == pytest.approx(found[3].base_score)
+    assert found[2].score > found[3].score + 1
+
+
 def test_language_models_beyond_the_broadcast_limit_lose_no_pair(docs, monkeypatch):
     def scores() -> dict[int, float]:
         return {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") % 5 != 0).collect()}
