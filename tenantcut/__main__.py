@@ -20,6 +20,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from tenantcut.jobs import runs
+from tenantcut.jobs.crm import full_manifest
 from tenantcut.presets.retail_crm import FULL, SNAPSHOT
 from tenantcut.session import configure
 
@@ -55,7 +56,9 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = configure(SparkSession.builder.appName(f"tenantcut {args.command}").getOrCreate())
     stored_as = dict(x.split("=", 1) for x in args.table)
-    manifest = FULL if args.full else SNAPSHOT
+    manifest = SNAPSHOT
+    if args.full:
+        manifest = full_manifest(runs.load(spark, args.snapshot, FULL, stored_as=stored_as))
     if args.command == "split-tenant":
         report = runs.run_split_tenant(
             spark, args.snapshot, manifest, args.tenant, args.app or args.tenant, args.out, stored_as=stored_as

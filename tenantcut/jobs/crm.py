@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tenantcut.jobs.queries import chosen_app, chosen_tenant
 from tenantcut.jobs.runs import write_all_tenants, write_tenant_copy
 from tenantcut.operators.checks import audit_counts, find_orphans_at_once
+from tenantcut.plans.manifest import Manifest
 from tenantcut.plans.split import AppNames, split_tenant
 from tenantcut.presets.retail_crm import (
     DOCUMENT_LINES,
@@ -102,17 +103,21 @@ def delete_city_rows(tables, tenant: str, app_name: str | None = None) -> DataFr
     return copies(tables, tenant, app_name or tenant, ["cities"])["cities"]
 
 
+def full_manifest(tables: Mapping[str, DataFrame]) -> Manifest:
+    """The full manifest with every reference between ``tables``, so that reports of orphans are complete."""
+    return replace(FULL, references=tuple(references_by_name({t: df.columns for t, df in tables.items()})))
+
+
 def full_migration(spark: SparkSession, tables, tenant: str, app_name: str, out_dir: str) -> DataFrame:
     """The whole single-tenant migration of all 73 tables, written under ``out_dir``; returns the audit."""
-    references = tuple(references_by_name({t: df.columns for t, df in tables.items()}))
-    return write_tenant_copy(spark, tables, replace(FULL, references=references), tenant, app_name, out_dir)
+    return write_tenant_copy(spark, tables, full_manifest(tables), tenant, app_name, out_dir)
 
 
 def full_split_all(
     spark: SparkSession, tables, tenants: Sequence[str] | None, app_names: AppNames, out_dir: str
 ) -> DataFrame:
     """The whole migration for many tenants in one job; returns rows left per tenant and table."""
-    return write_all_tenants(spark, tables, FULL, tenants, app_names, out_dir)
+    return write_all_tenants(spark, tables, full_manifest(tables), tenants, app_names, out_dir)
 
 
 def full_value_changes(spark: SparkSession, folder: str, tenant: str | None = None, app_name: str | None = None) -> DataFrame:

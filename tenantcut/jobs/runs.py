@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tenantcut.operators.checks import find_orphans, find_orphans_at_once, table_counts
+from tenantcut.operators.checks import find_orphans_at_once, table_counts
 from tenantcut.plans.manifest import Manifest
 from tenantcut.plans.parallel import run_all
 from tenantcut.plans.split import AppNames, split_all, split_tenant
@@ -171,7 +171,7 @@ def write_all_tenants(
                 n: read_tenant_table(spark, out_dir, n, schemas).where(F.col("tenant").isin(pending)) for n in todo.tables
             }
             refs = [r for r in manifest.references if r.table in written and r.target in written]
-            write_table(find_orphans(written, refs, by=["tenant"]), f"{out_dir}/{ORPHANS}", partition_by="tenant", mode="overwrite")
+            write_table(find_orphans_at_once(written, refs, by=["tenant"]), f"{out_dir}/{ORPHANS}", partition_by="tenant", mode="overwrite")
         marker = spark.createDataFrame([(t, len(todo.tables)) for t in pending], "tenant string, tables int")
         write_table(marker, f"{out_dir}/{MARKER}", partition_by="tenant", mode="append")
     return split_all_counts(spark, out_dir, list(full.tables), full.tenants)

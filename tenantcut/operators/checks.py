@@ -74,8 +74,10 @@ def find_orphans(
     return reduce(DataFrame.unionByName, parts)
 
 
-def find_orphans_at_once(tables: Mapping[str, DataFrame], references: Iterable[Reference]) -> DataFrame:
-    """The rows of :func:`find_orphans` (without ``by``) for many references, with a single join.
+def find_orphans_at_once(
+    tables: Mapping[str, DataFrame], references: Iterable[Reference], by: Sequence[str] = ()
+) -> DataFrame:
+    """The rows of :func:`find_orphans` for many references, with a single join.
 
     Every table is read once, however many references it holds, and only
     keys and row ids are shuffled.
@@ -93,12 +95,12 @@ def find_orphans_at_once(tables: Mapping[str, DataFrame], references: Iterable[R
             for r in references
             if r.table == name
         ]
-        row_id = F.col(df.columns[0]).cast("bigint").alias("row_id")
-        children.append(df.select(F.lit(name).alias("table_name"), row_id, F.inline(F.array(*links))))
+        row_id = F.col([c for c in df.columns if c not in by][0]).cast("bigint").alias("row_id")
+        children.append(df.select(*by, F.lit(name).alias("table_name"), row_id, F.inline(F.array(*links))))
     targets = [
-        tables[target].select(F.lit(f"{target}.{key}").alias("target"), F.col(key).cast("bigint").alias("missing_key"))
+        tables[target].select(*by, F.lit(f"{target}.{key}").alias("target"), F.col(key).cast("bigint").alias("missing_key"))
         for target, key in dict.fromkeys((r.target, r.key) for r in references)
     ]
     linked = reduce(DataFrame.unionByName, children).where("missing_key IS NOT NULL")
-    orphans = linked.join(reduce(DataFrame.unionByName, targets), ["target", "missing_key"], "left_anti")
-    return orphans.select("table_name", "column_name", "row_id", "missing_key")
+    orphans = linked.join(reduce(DataFrame.unionByName, targets), [*by, "target", "missing_key"], "left_anti")
+    return orphans.select(*by, "table_name", "column_name", "row_id", "missing_key")

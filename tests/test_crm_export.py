@@ -5,7 +5,8 @@ import os
 import duckdb
 import pytest
 
-from tenantcut.jobs.crm import full_migration, full_orphans, full_value_changes
+from tenantcut.jobs import crm
+from tenantcut.jobs.crm import full_migration, full_orphans, full_split_all, full_value_changes
 from tenantcut.operators.checks import Reference, find_orphans, find_orphans_at_once
 from tenantcut.presets.retail_crm import SETTINGS_OFF
 from tenantcut.sources.crm_export import read_crm_export
@@ -101,6 +102,25 @@ def test_migration_writes_the_same_orphans(spark, folder, tmp_path):
     assert written and _sorted(written) == _sorted(full_orphans(spark, small, TENANT).collect())
 
 
+def test_split_of_all_tenants_checks_every_reference(monkeypatch, spark, folder):
+    tables = read_crm_export(spark, folder)
+    manifests = []
+    monkeypatch.setattr(crm, "write_all_tenants", lambda spark, tables, manifest, *others: manifests.append(manifest))
+    full_split_all(spark, tables, [TENANT], None, "unused")
+    checked = {(r.table, r.column) for r in manifests[0].references}
+    assert {("goods", "location"), ("revisions", "department"), ("supplies", "user_id"), ("orderscomments", "user_id")} <= checked
+
+
+def test_one_join_finds_the_same_orphans_of_each_tenant(spark):
+    tables = {
+        "lines": spark.createDataFrame([("x", 1, 7), ("y", 1, 7), ("y", 2, 8)], "tenant string, id long, a long"),
+        "heads": spark.createDataFrame([("x", 7), ("y", 8)], "tenant string, id long"),
+    }
+    references = [Reference("lines", "a", "heads")]
+    found = find_orphans_at_once(tables, references, by=["tenant"]).collect()
+    assert _sorted(found) == _sorted(find_orphans(tables, references, by=["tenant"]).collect()) == [("y", "lines", "a", 1, 7)]
+
+
 def test_one_join_finds_the_same_orphans(spark):
     tables = {
         "lines": spark.createDataFrame([(1, 1, 7), (1, 1, 7), (2, None, 8), (3, 2, None)], "id long, a long, b int"),
