@@ -19,15 +19,36 @@ PHRASES = {
 #: Usual wordings of licence notices, and their labels.
 TEMPLATES = {
     "licensed under the apache license version 2 0": "apache-2.0",
+    "licensed under cc by 4 0": "cc-by-4.0",
+    "licensed under cc by sa 4 0": "cc-by-sa-4.0",
     "licensed under cc by nc 4 0": "cc-by-nc-4.0",
     "this work is licensed under a creative commons attribution 4 0 international license": "cc-by-4.0",
     "this work is licensed under the gnu general public license version 3": "gpl-3.0",
     "you can redistribute it and or modify it under the terms of the gnu general public license": "gpl",
+    "you can redistribute it and or modify it under the terms of the gnu lesser general public license": "lgpl",
+    "licensed under the gnu lesser general public license": "lgpl",
+    "you can redistribute it and or modify it under the terms of the gnu affero general public license": "agpl",
+    "licensed under the gnu affero general public license": "agpl",
     "released under the mit license": "mit",
+    "released under the bsd license": "bsd",
     "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
     "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl-2.0",
 }
+#: What names each licence.  Where a template has one of these names, a block must have one, too, word for word.
+NAMES = {
+    "apache-2.0": ("apache",),
+    "cc-by-4.0": ("cc by 4", "cc by version 4", "cc by v4", "attribution 4", "attribution version 4"),
+    "cc-by-sa-4.0": ("cc by sa 4", "cc by sa version 4", "cc by sa v4"),
+    "cc-by-nc-4.0": ("cc by nc 4", "cc by nc version 4", "cc by nc v4"),
+    "gpl-3.0": tuple(f"{a} general public license {b}" for a in ("gnu", "the") for b in ("version 3", "v3", "v 3", "3")),
+    "gpl": ("gnu general public license", "the general public license"),
+    "lgpl": ("lesser general public license",),
+    "agpl": ("affero general public license",),
+    "mit": ("mit",),
+    "bsd": ("bsd",),
+    "mpl-2.0": ("mozilla",),
+}
 #: Share of a template's words that a text block must contain.
 CONTAINMENT = 0.8
 
@@ -66,8 +87,9 @@ def scan_licenses(
     phrases: Mapping[str, str] = PHRASES,
     templates: Mapping[str, str] = TEMPLATES,
     containment: float = CONTAINMENT,
+    names: Mapping[str, tuple[str, ...]] = NAMES,
 ) -> DataFrame:
-    """Find licence phrases and text blocks that contain most words of a notice template.
+    """Find licence phrases and text blocks that contain most words of a notice template and the licence's name.
 
     Words are runs of digits, letters and non-ASCII characters, with A-Z in
     lower case.  A block is as wide as the template on either side of one of
@@ -97,7 +119,7 @@ def scan_licenses(
         F.array_sort(F.array_distinct(labels)).alias("base"),
     )
 
-    near = _template_matches(rows, templates, containment)
+    near = _template_matches(rows, templates, containment, names)
     matches = near.groupBy("doc_id", "text_code").agg(F.collect_set("label").alias("near"), F.max("share").alias("share"))
     keys = base["doc_id"].eqNullSafe(matches["doc_id"]) & base["text_code"].eqNullSafe(matches["text_code"])
     every = F.array_sort(F.array_union("base", F.coalesce("near", F.array().cast("array<string>"))))
@@ -109,7 +131,9 @@ def scan_licenses(
     )
 
 
-def _template_matches(rows: DataFrame, templates: Mapping[str, str], containment: float) -> DataFrame:
+def _template_matches(
+    rows: DataFrame, templates: Mapping[str, str], containment: float, names: Mapping[str, tuple[str, ...]]
+) -> DataFrame:
     """``doc_id``, ``text_code``, ``label`` and ``share`` of every block with enough words of a template."""
     spark = rows.sparkSession
     wanted = {t: sorted(set(t.split())) for t in templates}
@@ -122,10 +146,12 @@ def _template_matches(rows: DataFrame, templates: Mapping[str, str], containment
     for text, label in templates.items():
         rarest = sorted(wanted[text], key=lambda w: (counted.get(w, 0), w))
         least = math.ceil(containment * len(rarest) - 1e-9)
+        named = [f" {n} " for n in names.get(label, ())]
+        named = named if any(n in f" {text} " for n in named) else []
         for place, word in enumerate(rarest[: len(rarest) - least + 1]):
-            prefixes.append((word, place, label, rarest, len(rarest), least, len(text.split())))
+            prefixes.append((word, place, label, rarest, named, len(rarest), least, len(text.split())))
     index = spark.createDataFrame(
-        prefixes, "word string, place int, label string, wanted array<string>, size int, least int, width int"
+        prefixes, "word string, place int, label string, wanted array<string>, names array<string>, size int, least int, width int"
     )
     rare = sorted({p[0] for p in prefixes if counted.get(p[0])})
 
@@ -139,8 +165,10 @@ def _template_matches(rows: DataFrame, templates: Mapping[str, str], containment
     common = F.size(F.array_intersect("wanted", block))
     possible = F.size("around") >= F.col("least")
     placed = F.col("size") - F.col("place") >= F.col("least")
-    shares = joined.where(possible & placed).select("doc_id", "text_code", "label", "least", common.alias("common"), "size")
-    return shares.where(F.col("common") >= F.col("least")).select("doc_id", "text_code", "label", (F.col("common") / F.col("size")).alias("share"))
+    shares = joined.where(possible & placed).select("doc_id", "text_code", "label", "least", common.alias("common"), "size", "names", block.alias("block"))
+    said = F.concat(F.lit(" "), F.array_join("block", " "), F.lit(" "))
+    has_name = (F.size("names") == 0) | F.exists("names", lambda name: F.contains(said, name))
+    return shares.where((F.col("common") >= F.col("least")) & has_name).select("doc_id", "text_code", "label", (F.col("common") / F.col("size")).alias("share"))
 
 
 def _with_blocks(found: Column, width: int) -> Column:

@@ -228,6 +228,22 @@ def test_language_model_base_scores_are_exact(docs, rows):
         assert r.score < 0
 
 
+def test_notices_get_the_licence_they_name(spark):
+    texts = {
+        "Released under the BSD license": "bsd",
+        "Licensed under the MIT license": "mit",
+        "Licensed under CC BY 4.0": "cc-by,cc-by-4.0",
+        "Licensed under CC BY-NC 4.0": "cc-by,cc-by-nc-4.0",
+        "Licensed under CC BY-NC-ND 4.0": "cc-by",
+        "Licensed under the GNU Lesser General Public License": "gpl,lgpl",
+        "Licensed under the GNU Affero General Public License": "agpl,gpl",
+        "This work is licensed under the GNU General Public License version 2": "gpl",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": "mit",
+    }
+    found = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {list(texts)[r.doc_id]: r.labels for r in found} == texts
+
+
 def test_word_pairs_seen_once_count(spark):
     table = spark.createDataFrame([(1, "a b c d"), (2, "a b c d"), (3, "b a d c")], "doc_id long, text string")
     found = {r.doc_id: r for r in score_texts(table, F.col("doc_id") == 1).collect()}
