@@ -32,9 +32,11 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group of near copies."""
-    groups = near_duplicates(docs, shingle_words=3, max_distance=2)
-    dropped = groups.where("id <> component_id").select(F.col("id").alias("doc_id"))
-    return docs.join(written(dropped, "near-copies"), "doc_id", "left_anti").select(docs.columns)
+    # Rows that repeat a doc_id are told apart by text.
+    row_id = F.struct("doc_id", F.xxhash64("text").alias("text_code"))
+    groups = near_duplicates(docs.select(row_id.alias("row_id"), "text"), "row_id", shingle_words=3, max_distance=2)
+    dropped = written(groups.where("id <> component_id").select("id.*"), "near-copies")
+    return docs.withColumn("text_code", F.xxhash64("text")).join(dropped, ["doc_id", "text_code"], "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

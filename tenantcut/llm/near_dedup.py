@@ -10,6 +10,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tenantcut.llm.components import component_roots
 from tenantcut.llm.work import written
@@ -39,7 +40,7 @@ def simhash(text: bytes, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int) -> DataFrame:
-    """``id`` and ``fingerprint`` (as a signed 64-bit integer) of every row."""
+    """``id`` (a long, or a struct as it is) and ``fingerprint`` (as a signed 64-bit integer) of every row."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -47,7 +48,9 @@ def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(codes, pa.int64())], ["id", "fingerprint"])
 
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
-    return docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text")).mapInArrow(each, "id long, fingerprint long")
+    given = docs.schema[id_col].dataType
+    kind = given.simpleString() if isinstance(given, StructType) else "bigint"
+    return docs.select(F.col(id_col).cast(kind).alias("id"), text.alias("text")).mapInArrow(each, f"id {kind}, fingerprint long")
 
 
 def linked_fingerprints(prints: DataFrame, max_distance: int) -> DataFrame:

@@ -15,6 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_near_copies
 from tenantcut.llm import ngram_lm
 from tenantcut.llm.components import component_roots
 from tenantcut.llm.exact_dedup import mark_copies
@@ -244,6 +245,12 @@ def test_notices_get_the_licence_they_name(spark):
     assert {list(texts)[r.doc_id]: r.labels for r in found} == texts
 
 
+def test_a_near_copy_does_not_take_other_texts_of_its_id_along(spark):
+    rows = [(1, "one two three four"), (2, "One two three four"), (2, "quite another text with words of its own")]
+    kept = drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(tuple(r) for r in kept) == [rows[0], rows[2]]
+
+
 def test_word_pairs_seen_once_count(spark):
     table = spark.createDataFrame([(1, "a b c d"), (2, "a b c d"), (3, "b a d c")], "doc_id long, text string")
     found = {r.doc_id: r for r in score_texts(table, F.col("doc_id") == 1).collect()}
