@@ -14,6 +14,7 @@ from tenantcut.llm.near_dedup import near_duplicates
 from tenantcut.llm.ngram_lm import score_texts
 from tenantcut.llm.packing import pack
 from tenantcut.llm.segments import with_crc32
+from tenantcut.llm.token_counts import count_tokens
 from tenantcut.llm.token_store import read_tokens, write_tokens
 from tenantcut.llm.toxicity import held_out, passages, train
 from tenantcut.llm.warc import read_archives, write_archives
@@ -21,6 +22,8 @@ from tenantcut.llm.work import scratch_dir
 
 #: Id that ends every document in token files and packed sequences.
 END_ID = 2
+#: Tokens from which a document is too long for one training sequence.
+TOKEN_LIMIT = 2048
 #: Probability from which a document counts as toxic.
 TOXIC = 0.7
 
@@ -58,6 +61,12 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     return with_crc32(read_tokens(spark, path))
 
 
+def token_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it has more than :data:`TOKEN_LIMIT` tokens."""
+    counts = count_tokens(_documents(spark, folder).select("doc_id", "text"), _tokenizer("word_bpe_49k.json"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every document piece in training sequences of 1024 tokens."""
     return pack_documents(_documents(spark, folder))
