@@ -8,7 +8,8 @@ Examples::
         --tenant "Zarya Optics=zarya" --tenant "Maru Eyewear=maru"
     python -m tenantcut split-all --snapshot /data/crm --out /data/out/all    # every typed tenant
 
-``--full`` uses the complete 73-table manifest instead of the twelve-table snapshot one.
+``--full`` migrates the complete 73-table database instead of the twelve-table snapshot.  The further
+tables are read from the CRM's bulk export if it is there, else one by one.
 Rerunning ``split-all`` with the same output folder resumes: finished tenants are skipped.
 """
 
@@ -19,9 +20,8 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from tenantcut.jobs import runs
-from tenantcut.jobs.crm import full_manifest
-from tenantcut.presets.retail_crm import FULL, SNAPSHOT
+from tenantcut.jobs import crm, runs
+from tenantcut.presets.retail_crm import SNAPSHOT
 from tenantcut.session import configure
 
 
@@ -56,16 +56,18 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = configure(SparkSession.builder.appName(f"tenantcut {args.command}").getOrCreate())
     stored_as = dict(x.split("=", 1) for x in args.table)
-    manifest = SNAPSHOT
-    if args.full:
-        manifest = full_manifest(runs.load(spark, args.snapshot, FULL, stored_as=stored_as))
     if args.command == "split-tenant":
-        report = runs.run_split_tenant(
-            spark, args.snapshot, manifest, args.tenant, args.app or args.tenant, args.out, stored_as=stored_as
-        )
+        names = args.tenant, args.app or args.tenant, args.out
+        if args.full:
+            report = crm.full_migration(spark, args.snapshot, *names, stored_as=stored_as)
+        else:
+            report = runs.run_split_tenant(spark, args.snapshot, SNAPSHOT, *names, stored_as=stored_as)
     else:
         names, apps = _pairs(args.tenant)
-        report = runs.run_split_all(spark, args.snapshot, manifest, names or None, apps, args.out, stored_as=stored_as)
+        if args.full:
+            report = crm.full_split_all(spark, args.snapshot, names or None, apps, args.out, stored_as=stored_as)
+        else:
+            report = runs.run_split_all(spark, args.snapshot, SNAPSHOT, names or None, apps, args.out, stored_as=stored_as)
         for row in spark.read.schema("tenant string").parquet(f"{args.out}/{runs.LEFT_OUT}").collect():
             print(f"left out, because its type is unknown: {row.tenant!r}")
     report.orderBy(*report.columns[:2]).show(report.count(), truncate=False)

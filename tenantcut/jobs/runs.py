@@ -30,7 +30,8 @@ SUMMARY = "_share_summary"
 LEFT_OUT = "_left_out"
 
 
-def _check_target(snapshot_dir: str, out_dir: str) -> None:
+def check_target(snapshot_dir: str, out_dir: str) -> None:
+    """Refuse an output folder that overlaps the input."""
     a = snapshot_dir.rstrip("/") + "/"
     b = out_dir.rstrip("/") + "/"
     if a.startswith(b) or b.startswith(a):
@@ -76,7 +77,7 @@ def run_split_tenant(
     ``<out>/_audit`` (rows before, left and deleted per table) and, last,
     ``<out>/_complete``.
     """
-    _check_target(snapshot_dir, out_dir)
+    check_target(snapshot_dir, out_dir)
     tables = load(spark, snapshot_dir, manifest, extra, stored_as)
     return write_tenant_copy(spark, tables, manifest, tenant, app_name, out_dir)
 
@@ -103,6 +104,7 @@ def write_tenant_copy(
         [(copy.info.name, app_name, len(copy.tables))], "tenant string, app_name string, tables int"
     )
     write_table(marker.coalesce(1), f"{out_dir}/{MARKER}")
+    copy.close()
     return spark.read.parquet(f"{out_dir}/{AUDIT}")
 
 
@@ -132,7 +134,7 @@ def run_split_all(
     others are replaced, so a rerun after a stop yields the same data.
     Returns ``(tenant, table_name, rows_left)``.
     """
-    _check_target(snapshot_dir, out_dir)
+    check_target(snapshot_dir, out_dir)
     tables = load(spark, snapshot_dir, manifest, extra, stored_as)
     return write_all_tenants(spark, tables, manifest, tenants, app_names, out_dir)
 
@@ -166,14 +168,10 @@ def write_all_tenants(
         every = split_all(tables, manifest, None, names=summary_names, lookups_from=full)
         write_table(every.share_summary(summary_names), f"{out_dir}/{SUMMARY}", mode="overwrite")
         if manifest.references:
-            schemas = read_schemas(spark, out_dir)
-            written = {
-                n: read_tenant_table(spark, out_dir, n, schemas).where(F.col("tenant").isin(pending)) for n in todo.tables
-            }
-            refs = [r for r in manifest.references if r.table in written and r.target in written]
-            write_table(find_orphans_at_once(written, refs, by=["tenant"]), f"{out_dir}/{ORPHANS}", partition_by="tenant", mode="overwrite")
+            write_table(todo.orphans(), f"{out_dir}/{ORPHANS}", partition_by="tenant", mode="overwrite")
         marker = spark.createDataFrame([(t, len(todo.tables)) for t in pending], "tenant string, tables int")
         write_table(marker, f"{out_dir}/{MARKER}", partition_by="tenant", mode="append")
+        full.close()
     return split_all_counts(spark, out_dir, list(full.tables), full.tenants)
 
 
@@ -240,6 +238,7 @@ def write_all_tenants_table(
 
 
 __all__ = [
+    "check_target",
     "write_all_tenants",
     "write_tenant_copy",
     "done_tenants",

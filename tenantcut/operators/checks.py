@@ -9,6 +9,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenantcut.plans.parallel import run_all
+
 
 @dataclass(frozen=True)
 class Reference:
@@ -74,33 +76,63 @@ def find_orphans(
     return reduce(DataFrame.unionByName, parts)
 
 
+#: Targets of at most so many rows are sent to every task as keys (about 16 MB); larger ones are joined by shuffle.
+BROADCAST_KEYS = 500_000
+
+
+def measured_rows(tables: Mapping[str, DataFrame], names: Iterable[str]) -> dict[str, int]:
+    """Number of rows of each named table; for Parquet tables, from the footers of their files."""
+    names = list(names)
+    return dict(zip(names, run_all(lambda n=n: tables[n].count() for n in names), strict=True))
+
+
+def unmatched(links: DataFrame, keys: Sequence[tuple[DataFrame, int]], on: Sequence[str]) -> DataFrame:
+    """``links`` without a partner in any of ``keys``, tables with the columns ``on`` and a bound of their rows.
+
+    Small tables are sent to every task, so that links to them are settled
+    where they are read; the rest is shuffled once against the large ones.
+    """
+    for sent in (True, False):
+        chosen = [df.select(*on) for df, rows in keys if (rows <= BROADCAST_KEYS) == sent]
+        if chosen:
+            found = reduce(DataFrame.unionByName, chosen)
+            links = links.join(F.broadcast(found) if sent else found, list(on), "left_anti")
+    return links
+
+
 def find_orphans_at_once(
-    tables: Mapping[str, DataFrame], references: Iterable[Reference], by: Sequence[str] = ()
+    tables: Mapping[str, DataFrame], references: Iterable[Reference], by: Sequence[str] = (), at_most: Mapping[str, int] | None = None
 ) -> DataFrame:
-    """The rows of :func:`find_orphans` for many references, with a single join.
+    """The rows of :func:`find_orphans` for many references, reading each table once as a child.
 
-    Every table is read once, however many references it holds, and only
-    keys and row ids are shuffled.
+    References to small tables are settled where they are read, by a broadcast
+    of the keys.  The others are shuffled once, as numbers.  ``at_most`` bounds
+    the rows of the targets, for lazy tables whose count would cost their
+    computation; others are counted.
     """
     references = list(references)
+    targets = list(dict.fromkeys((r.target, r.key) for r in references))
+    known = dict(at_most or {})
+    known |= measured_rows(tables, {t for t, _ in targets} - set(known))
     children = []
     for name in dict.fromkeys(r.table for r in references):
         df = tables[name]
         links = [
             F.struct(
-                F.lit(r.column).alias("column_name"),
-                F.lit(f"{r.target}.{r.key}").alias("target"),
+                F.lit(i).alias("code"), F.lit(targets.index((r.target, r.key))).alias("target"),
                 F.col(r.column).cast("bigint").alias("missing_key"),
             )
-            for r in references
+            for i, r in enumerate(references)
             if r.table == name
         ]
         row_id = F.col([c for c in df.columns if c not in by][0]).cast("bigint").alias("row_id")
-        children.append(df.select(*by, F.lit(name).alias("table_name"), row_id, F.inline(F.array(*links))))
-    targets = [
-        tables[target].select(*by, F.lit(f"{target}.{key}").alias("target"), F.col(key).cast("bigint").alias("missing_key"))
-        for target, key in dict.fromkeys((r.target, r.key) for r in references)
+        children.append(df.select(*by, row_id, F.inline(F.array(*links))))
+    orphans = reduce(DataFrame.unionByName, children).where("missing_key IS NOT NULL")
+    keys = [
+        (tables[target].select(*by, F.lit(i).alias("target"), F.col(key).cast("bigint").alias("missing_key")), known[target])
+        for i, (target, key) in enumerate(targets)
     ]
-    linked = reduce(DataFrame.unionByName, children).where("missing_key IS NOT NULL")
-    orphans = linked.join(reduce(DataFrame.unionByName, targets), [*by, "target", "missing_key"], "left_anti")
-    return orphans.select(*by, "table_name", "column_name", "row_id", "missing_key")
+    orphans = unmatched(orphans, keys, [*by, "target", "missing_key"])
+    names = F.array(*[F.struct(F.lit(r.table).alias("table_name"), F.lit(r.column).alias("column_name")) for r in references])
+    named = orphans.withColumn("ref", names[F.col("code")])
+    return named.select(*by, "ref.table_name", "ref.column_name", "row_id", "missing_key")

@@ -42,6 +42,11 @@ class Hop:
 Path = tuple[Hop, ...]
 
 
+def lookup_of(path: Sequence[Hop]) -> tuple:
+    """What a path looks up: the key of its first target and the rest of the way, whichever column leads there."""
+    return (path[0].table, path[0].key, *path[1:])
+
+
 def foreign_keys(
     tables: Mapping[str, DataFrame], path: Sequence[Hop], tenant: str, name: str = "name"
 ) -> DataFrame:

@@ -8,13 +8,13 @@ the steps run in order.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column
 
 from tenantcut.operators.checks import Reference
-from tenantcut.operators.ownership import Hop, Path
+from tenantcut.operators.ownership import Hop, Path, lookup_of
 
 INTEGER = "integer"
 STRING = "string"
@@ -217,17 +217,24 @@ class Manifest:
             for s in steps
         )
 
-    def path_uses(self, names=None) -> dict[tuple, int]:
-        """How many steps of the (selected) tables follow each path."""
-        uses: dict[tuple, int] = {}
+    def part(self, names: Iterable[str]) -> "Manifest":
+        """The manifest of the named tables alone; it needs only the tables that their steps read."""
+        tables = {n: self.tables.get(n, ()) for n in names}
+        part = replace(self, tables=tables, columns={}, references=())
+        used = part.input_tables()
+        return replace(part, columns={t: c for t, c in self.columns.items() if t in used and t != self.tenant_table})
+
+    def shared_paths(self, names=None) -> list[Path]:
+        """One path for each lookup that several steps of the (selected) tables need."""
+        uses: dict[tuple, list[Path]] = {}
         for n, steps in self.tables.items():
             if names is not None and n not in names:
                 continue
             for s in steps:
                 path = s.child_path if isinstance(s, PruneByChildren) else getattr(s, "path", None)
                 if path is not None:
-                    uses[tuple(path)] = uses.get(tuple(path), 0) + 1
-        return uses
+                    uses.setdefault(lookup_of(path), []).append(path)
+        return [paths[0] for paths in uses.values() if len(paths) > 1]
 
     def check_order(self) -> None:
         """Row filters must precede value changes within a table."""

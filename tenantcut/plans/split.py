@@ -13,21 +13,19 @@ the rows that separate single-tenant runs would give.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenantcut.functions.columns import as_text, is_true, typed_lit
-from tenantcut.operators.checks import find_orphans
 from tenantcut.plans.parallel import run_all
 from tenantcut.operators.ownership import (
     attach_owners,
     foreign_for,
     foreign_keys,
+    lookup_of,
     owner_names,
     owners_by_children,
 )
@@ -49,6 +47,7 @@ from tenantcut.operators.update import (
     rehome_rows,
     remap_references,
 )
+from tenantcut.plans.holders import orphans_of_all
 from tenantcut.plans.manifest import (
     APP_NAME,
     CHANGES,
@@ -63,26 +62,25 @@ from tenantcut.plans.manifest import (
     Rehome,
     Remap,
 )
+from tenantcut.session import remove_scratch, scratch_dir
 
 
 # --------------------------------------------------------------------------- one tenant
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, made: list[str] | None = None) -> DataFrame:
     """Compute a lookup once for several consumers.
 
     The result is written as Parquet to a new folder under the session's
-    shared checkpoint folder and read back, which also cuts its lineage: a
-    lost executor costs a re-read, not a recomputation from the inputs.
-    Without a checkpoint folder it is persisted in memory and on disk.
+    shared folder and read back, which also cuts its lineage: a lost executor
+    costs a re-read, not a recomputation from the inputs.  The folder is noted
+    in ``made`` and goes when the process ends, if not before.
     """
-    spark = df.sparkSession
-    base = spark.sparkContext.getCheckpointDir() or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not base:
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
-    path = f"{base.rstrip('/')}/lookup-{uuid.uuid4().hex}"
+    path = scratch_dir(df.sparkSession, "lookup")
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    if made is not None:
+        made.append(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 @dataclass
@@ -103,6 +101,10 @@ class TenantSplit:
         """Rows kept only because of an exemption guard: ``(table_name, row_id)``."""
         return self.plan.exempted()
 
+    def close(self) -> None:
+        """Remove the written lookups; the lazy tables cannot be computed afterwards."""
+        remove_scratch(self.plan.made)
+
 
 class _OneTenant:
     def __init__(self, tables: Mapping[str, DataFrame], manifest: Manifest, tenant: str, app_name: str):
@@ -113,13 +115,14 @@ class _OneTenant:
         self.app_name = app_name
         self._keys: dict[tuple, DataFrame] = {}
         self.shared: set[tuple] = set()
+        self.made: list[str] = []
 
     def keys(self, path) -> DataFrame:
-        """Foreign key set of a path, built once per path and shared by every step using it."""
-        k = tuple(path)
+        """Foreign key set of a path, built once and shared by every step that looks up the same keys."""
+        k = lookup_of(path)
         if k not in self._keys:
             keys = foreign_keys(self.tables, path, self.info.name, self.m.name_column)
-            self._keys[k] = materialize(keys) if k in self.shared else keys
+            self._keys[k] = materialize(keys, self.made) if k in self.shared else keys
         return self._keys[k]
 
     def table(self, name: str) -> DataFrame:
@@ -244,8 +247,9 @@ def split_tenant(
     if manifest.needs_type(selected):
         plan.info.require_type()
     if reuse:
-        plan.shared = {p for p, n in manifest.path_uses(selected).items() if n > 1}
-        run_all(lambda p=p: plan.keys(p) for p in plan.shared)
+        paths = manifest.shared_paths(selected)
+        plan.shared = {lookup_of(p) for p in paths}
+        run_all(lambda p=p: plan.keys(p) for p in paths)
     out = {n: plan.table(n) for n in selected}
     untouched = [n for n in selected if not manifest.tables.get(n)]
     return TenantSplit(plan.info, app_name, out, untouched, plan)
@@ -302,16 +306,17 @@ class _AllTenants:
             if missing:
                 raise TenantTypeError(f"tenant {missing[0]!r} has no type; price rules cannot be judged")
         self._owners: dict[tuple, DataFrame] = {}
+        self.made: list[str] = []
         self._offices: dict[int, dict[str, int]] = {}
         self.written = False
 
     # -- lookups
 
     def owners(self, path) -> DataFrame:
-        k = tuple(path)
+        k = lookup_of(path)
         if k not in self._owners:
             owners = owner_names(self.tables, path, self.m.name_column, self.m.unique_keys)
-            self._owners[k] = materialize(owners) if self.written and len(k) > 1 else owners
+            self._owners[k] = materialize(owners, self.made) if self.written and len(path) > 1 else owners
         return self._owners[k]
 
     def child_owners(self, s: PruneByChildren) -> DataFrame:
@@ -320,21 +325,21 @@ class _AllTenants:
             owners = owners_by_children(
                 self.tables[s.children], s.child_key, s.child_path[0].column, self.owners(s.child_path)
             )
-            self._owners[k] = materialize(owners) if self.written else owners
+            self._owners[k] = materialize(owners, self.made) if self.written else owners
         return self._owners[k]
 
     def prepare(self, selected: Iterable[str]) -> None:
         """Build every owner map the selected tables need, paths first, then the pooled children."""
-        paths: dict[tuple, None] = {}
+        paths: dict[tuple, tuple] = {}
         children: list[PruneByChildren] = []
         for n in selected:
             for s in self.m.tables.get(n, ()):
                 if isinstance(s, (Prune, Remap)):
-                    paths[tuple(s.path)] = None
+                    paths[lookup_of(s.path)] = s.path
                 elif isinstance(s, PruneByChildren):
-                    paths[tuple(s.child_path)] = None
+                    paths[lookup_of(s.child_path)] = s.child_path
                     children.append(s)
-        run_all(lambda p=p: self.owners(p) for p in paths)
+        run_all(lambda p=p: self.owners(p) for p in paths.values())
         run_all(lambda s=s: self.child_owners(s) for s in children)
 
     def link_stats(self, s: PruneByEntitlement) -> DataFrame:
@@ -491,6 +496,10 @@ class AllTenantsSplit:
     tables: dict[str, DataFrame]
     plan: "_AllTenants" = field(repr=False)
 
+    def close(self) -> None:
+        """Remove the written lookups; the lazy tables cannot be computed afterwards."""
+        remove_scratch(self.plan.made)
+
     @property
     def left_out(self) -> list[str]:
         """Tenants that were not asked for by name and cannot be split for, because their type is unknown."""
@@ -499,8 +508,7 @@ class AllTenantsSplit:
     def orphans(self, references=None) -> DataFrame:
         """Per tenant, kept rows whose non-NULL reference finds no kept target row of the same tenant."""
         refs = self.plan.m.references if references is None else references
-        refs = [r for r in refs if r.table in self.tables and r.target in self.tables]
-        return find_orphans(self.tables, refs, by=["tenant"])
+        return orphans_of_all(self.plan, [r for r in refs if r.table in self.tables and r.target in self.tables])
 
     def share_summary(self, names: Iterable[str] | None = None) -> DataFrame:
         """Per table: input rows, rows every tenant keeps, rows one tenant keeps, rows nobody keeps."""

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import atexit
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -49,6 +51,28 @@ def new_output_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+_scratch: dict[str, SparkSession] = {}
+
+
+def scratch_dir(spark: SparkSession, label: str) -> str:
+    """A fresh folder for intermediate tables, removed by :func:`remove_scratch` or when this process ends."""
+    if not _scratch:
+        atexit.register(remove_scratch)
+    path = new_output_dir(spark, label)
+    _scratch[path] = spark
+    return path
+
+
+def remove_scratch(paths: Iterable[str] | None = None) -> None:
+    """Remove folders that :func:`scratch_dir` has given out (all of them by default), and no others."""
+    for path in list(_scratch) if paths is None else list(paths):
+        spark = _scratch.pop(path, None)
+        if spark is None or spark.sparkContext._jsc is None:
+            continue
+        target = spark._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def setting(spark: SparkSession, key: str, default: str | None = None) -> str | None:
     """A job parameter from the session conf (``spark.tenantcut.<key>``)."""
     return spark.conf.get(f"spark.tenantcut.{key}", default)

@@ -7,11 +7,14 @@ and the other columns are those of all its tables.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenantcut.plans.parallel import run_all
 from tenantcut.presets.retail_crm import SNAPSHOT_TABLES
-from tenantcut.sources.snapshot import read_snapshot
+from tenantcut.sources.snapshot import SnapshotError, read_snapshot, write_table
 
 PRICES = "id name price valid_from valid_to"
 PRICE_LINKS = "rule_id franchise_type"
@@ -92,10 +95,58 @@ EXPORT = {
 }
 
 
-def read_crm_export(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """All 73 tables; those of the export have ``row_id`` as their first column, before their own."""
-    out = read_snapshot(spark, root, SNAPSHOT_TABLES)
-    for file, df in read_snapshot(spark, root, EXPORT).items():
-        for table, columns in EXPORT[file].items():
-            out[table] = df.where(F.col("table_name") == table).select("row_id", *columns.split())
-    return out
+# Exported table -> the file that holds it.
+FILE_OF = {table: file for file, tables in EXPORT.items() for table in tables}
+
+
+def _named(files: Mapping[str, DataFrame], names: Iterable[str], row_ids: bool) -> dict[str, DataFrame]:
+    found = {}
+    for name in names:
+        file = FILE_OF[name]
+        own = EXPORT[file][name].split()
+        found[name] = files[file].where(F.col("table_name") == name).select(*(["row_id"] if row_ids else []), *own)
+    return found
+
+
+def read_crm_export(
+    spark: SparkSession, root: str, names: Iterable[str] | None = None, row_ids: bool = False, unpack_to: str | None = None
+) -> dict[str, DataFrame]:
+    """The named tables of the complete database, by default all 73; opens only the files that hold them.
+
+    ``row_ids`` puts the export's ``row_id`` before the columns of exported
+    tables, for reports that name their rows.  With ``unpack_to``, a new
+    folder, every file is first split into one partition per table, in a single
+    pass; tables are then read from their partitions instead of the whole file
+    each.  Do that when many tables of a file are needed.
+    """
+    names = [*SNAPSHOT_TABLES, *FILE_OF] if names is None else list(names)
+    single = read_snapshot(spark, root, [n for n in names if n not in FILE_OF])
+    exported = [n for n in names if n in FILE_OF]
+    files = read_snapshot(spark, root, dict.fromkeys(FILE_OF[n] for n in exported))
+    if unpack_to is not None:
+        files = unpack(files, unpack_to)
+    return single | _named(files, exported, row_ids)
+
+
+def unpack(files: Mapping[str, DataFrame], out_dir: str) -> dict[str, DataFrame]:
+    """Each export file written as one partition per table, and read back.
+
+    Rows are dealt out by table before the write, so that the number of files
+    follows the amount of data; a large table is still spread over many tasks.
+    """
+
+    def each(name: str) -> DataFrame:
+        df, path = files[name], f"{out_dir}/{name}"
+        write_table(df.hint("rebalance", "table_name"), path, partition_by="table_name")
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+
+    return dict(zip(files, run_all(lambda n=n: each(n) for n in files), strict=True))
+
+
+def has_crm_export(spark: SparkSession, root: str) -> bool:
+    """Whether the tables beyond the snapshot come as the bulk export rather than one by one."""
+    try:
+        read_snapshot(spark, root, EXPORT)
+    except SnapshotError:
+        return False
+    return True

@@ -14,12 +14,13 @@ SNAPSHOT_TABLES = (
     "franchise", "departments", "users", "client_cards", "client_notes", "shop_orders", "prescriptions",
     "services", "reevaluation", "reevaluationgoods", "lensesprices", "franchisestypes_lensesprices",
 )
+EXPORT_FILES = ("crm_catalogues", "crm_stock", "crm_order_parts", "crm_offices")
 
 
 def duck(sql: str, snapshot_dir: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in SNAPSHOT_TABLES:
+    for t in SNAPSHOT_TABLES + EXPORT_FILES:
         path = os.path.join(snapshot_dir, f"{t}.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     rel = con.execute(sql)

@@ -9,7 +9,6 @@ from tenantcut.jobs import crm
 from tenantcut.jobs.crm import full_migration, full_orphans, full_split_all, full_value_changes
 from tenantcut.operators.checks import Reference, find_orphans, find_orphans_at_once
 from tenantcut.presets.retail_crm import SETTINGS_OFF
-from tenantcut.sources.crm_export import read_crm_export
 
 TENANT = "Zarya Optics"
 
@@ -97,16 +96,17 @@ def test_orphans_of_the_whole_migration(spark, folder, db):
 
 def test_migration_writes_the_same_orphans(spark, folder, tmp_path):
     small = folder.replace("sf0.01", "sf0.001")
-    full_migration(spark, read_crm_export(spark, small), TENANT, TENANT, f"{tmp_path}/copy")
+    full_migration(spark, small, TENANT, TENANT, f"{tmp_path}/copy")
     written = spark.read.parquet(f"{tmp_path}/copy/_orphans").collect()
-    assert written and _sorted(written) == _sorted(full_orphans(spark, small, TENANT).collect())
+    # The report names rows of exported tables by the export's number, the copy by the table's own first column.
+    found = full_orphans(spark, small, TENANT).collect()
+    assert written and _sorted((r[0], r[1], r[3]) for r in written) == _sorted((r[0], r[1], r[3]) for r in found)
 
 
 def test_split_of_all_tenants_checks_every_reference(monkeypatch, spark, folder):
-    tables = read_crm_export(spark, folder)
     manifests = []
     monkeypatch.setattr(crm, "write_all_tenants", lambda spark, tables, manifest, *others: manifests.append(manifest))
-    full_split_all(spark, tables, [TENANT], None, "unused")
+    full_split_all(spark, folder, [TENANT], None, "unused")
     checked = {(r.table, r.column) for r in manifests[0].references}
     assert {("goods", "location"), ("revisions", "department"), ("supplies", "user_id"), ("orderscomments", "user_id")} <= checked
 

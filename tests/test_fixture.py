@@ -8,10 +8,11 @@ import pytest
 
 from tenantcut.operators.checks import find_orphans
 from tenantcut.operators.tenants import TenantTypeError, UnknownTenantError
+from tenantcut.plans import holders
 from tenantcut.plans.split import split_all, split_tenant
 from tenantcut.presets.retail_crm import ANONYMOUS_CLIENT as ANON
 from tenantcut.presets.retail_crm import DEFAULT_ADMIN as ADMIN
-from tenantcut.presets.retail_crm import FULL
+from tenantcut.presets.retail_crm import COPY_REFERENCES, FULL
 from tenantcut.presets.retail_crm import SYSTEM_USER as SYS
 from tests import fixture
 
@@ -180,3 +181,13 @@ def test_all_tenants_equal_single_runs(tables, table):
         single = split_tenant(tables, FULL, n, apps[n], names=[table]).tables[table]
         want.update({(n,) + k: v for k, v in bag(single, *cols).items()})
     assert got == want
+
+
+@pytest.mark.parametrize(("names", "broadcast"), [(["north", "south", "hub"], 500_000), (["south"], 0)])
+def test_orphans_before_the_fan_out_are_those_of_the_copies(monkeypatch, tables, names, broadcast):
+    monkeypatch.setattr(holders, "BROADCAST_KEYS", broadcast)
+    referring = dict.fromkeys([r.table for r in COPY_REFERENCES] + [r.target for r in COPY_REFERENCES])
+    copies = split_all(tables, FULL, names, names=referring, reuse=True)
+    found = bag(copies.orphans(COPY_REFERENCES), "tenant", "table_name", "column_name", "row_id", "missing_key")
+    assert found
+    assert found == bag(find_orphans(copies.tables, COPY_REFERENCES, by=["tenant"]), "tenant", "table_name", "column_name", "row_id", "missing_key")
