@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,23 +63,35 @@ def likeness(a: Column, b: Column) -> Column:
 def within_radius(queries: DataFrame, prints: DataFrame, radius: int = 3) -> DataFrame:
     """All ``prints`` within ``radius`` bits of each query fingerprint.
 
-    Both tables have a column ``fingerprint``.  The bits are cut into twice
-    ``radius`` blocks; two fingerprints within the radius agree in at least
-    half of them.  There is one permuted table for each choice of half of the
-    blocks, and equal keys in any of them are compared in full.  Returns the
-    distinct pairs ``fingerprint``, ``found`` and their ``distance``.
+    Both tables have a column ``fingerprint``.  The bits are cut into one block
+    more than ``radius``, so two fingerprints within it agree in a whole block.
+    There is one table for each block that comes first; equal first blocks are
+    compared in full.  Returns the distinct pairs ``fingerprint``, ``found`` and
+    their ``distance``.
     """
     if not 1 <= radius <= 4:
-        raise ValueError("radius must be 1 to 4: the number of tables grows steeply with it")
+        raise ValueError("radius must be 1 to 4: blocks get too short to tell fingerprints apart beyond it")
     digits = BITS // 4
-    cuts = [digits * i // (2 * radius) for i in range(2 * radius + 1)]
-    choices = list(combinations(range(2 * radius), radius))
+    cuts = [digits * i // (radius + 1) for i in range(radius + 2)]
 
     def keyed(rows: DataFrame, name: str) -> DataFrame:
-        blocks = [F.substring("fingerprint", a + 1, b - a) for a, b in zip(cuts, cuts[1:], strict=False)]
-        keys = [F.concat(F.lit(f"{n}:"), *[blocks[i] for i in chosen]) for n, chosen in enumerate(choices)]
-        return rows.select("fingerprint").distinct().select(F.col("fingerprint").alias(name), F.explode(F.array(*keys)).alias("key"))
+        blocks = [F.conv(F.substring("fingerprint", a + 1, b - a), 16, 10).cast("long") for a, b in zip(cuts, cuts[1:], strict=False)]
+        return rows.select("fingerprint").distinct().select(F.col("fingerprint").alias(name), F.posexplode(F.array(*blocks)).alias("block", "key"))
 
-    pairs = keyed(queries, "fingerprint").join(keyed(prints, "found"), "key").select("fingerprint", "found")
+    pairs = keyed(queries, "fingerprint").join(keyed(prints, "found"), ["block", "key"]).select("fingerprint", "found")
     apart = distance(F.col("fingerprint"), F.col("found"))
     return pairs.where(apart <= radius).distinct().withColumn("distance", apart)
+
+
+def count_near(queries: DataFrame, prints: DataFrame, radius: int = 3) -> DataFrame:
+    """How many rows of ``prints`` lie within ``radius`` bits of each query fingerprint, and the nearest other one.
+
+    Returns ``fingerprint``, ``n_near`` (equal ones included) and ``nearest``
+    (``distance`` and ``found``; null if all near ones are equal).  Pairs are
+    counted as they are found, so a large family of near copies is never
+    gathered in one row.
+    """
+    sizes = prints.groupBy(F.col("fingerprint").alias("found")).agg(F.count(F.lit(1)).alias("n"))
+    pairs = within_radius(queries, prints, radius).join(sizes, "found")
+    other = F.when(F.col("distance") > 0, F.struct("distance", "found"))
+    return pairs.groupBy("fingerprint").agg(F.sum("n").alias("n_near"), F.min(other).alias("nearest"))
