@@ -129,15 +129,11 @@ def read_crm_export(
 
 
 def unpack(files: Mapping[str, DataFrame], out_dir: str) -> dict[str, DataFrame]:
-    """Each export file written as one partition per table, and read back.
-
-    Rows are dealt out by table before the write, so that the number of files
-    follows the amount of data; a large table is still spread over many tasks.
-    """
+    """Each export file written as one partition per table, and read back."""
 
     def each(name: str) -> DataFrame:
         df, path = files[name], f"{out_dir}/{name}"
-        write_table(df.hint("rebalance", "table_name"), path, partition_by="table_name")
+        write_table(df, path, partition_by="table_name")
         return df.sparkSession.read.schema(df.schema).parquet(path)
 
     return dict(zip(files, run_all(lambda n=n: each(n) for n in files), strict=True))

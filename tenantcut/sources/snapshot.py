@@ -83,8 +83,13 @@ def validate_snapshot(tables: Mapping[str, DataFrame], manifest: Manifest) -> No
 
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = None, mode: str = "errorifexists") -> None:
-    """Write one table as Parquet.  The default mode refuses to overwrite anything."""
-    w = df.write.mode(mode)
+    """Write one table as Parquet.  The default mode refuses to overwrite anything.
+
+    Rows of a partitioned table are first dealt out by partition in adaptive
+    sizes: small partitions give one file instead of one for each task, and a
+    large one is still split over many tasks.
+    """
+    w = (df.hint("rebalance", partition_by) if partition_by else df).write.mode(mode)
     if partition_by:
         # Replace only the partitions that ``df`` has rows for, whatever the session's setting.
         w = w.partitionBy(partition_by).option("partitionOverwriteMode", "dynamic")
