@@ -1,4 +1,4 @@
-"""Command line: ``python -m tenantcut split-tenant|split-all ...`` (or through spark-submit).
+"""Command line: ``python -m tenantcut split-tenant|split-all|tenant-delta ...`` (or through spark-submit).
 
 Examples::
 
@@ -7,6 +7,7 @@ Examples::
     python -m tenantcut split-all --snapshot /data/crm --out /data/out/all \\
         --tenant "Zarya Optics=zarya" --tenant "Maru Eyewear=maru"
     python -m tenantcut split-all --snapshot /data/crm --out /data/out/all    # every typed tenant
+    python -m tenantcut tenant-delta --snapshot /data/crm-today --copy /data/out/zarya --out /data/out/zarya-delta
 
 ``--full`` migrates the complete 73-table database instead of the twelve-table snapshot.  The further
 tables are read from the CRM's bulk export if it is there, else one by one.
@@ -21,6 +22,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from tenantcut.jobs import crm, runs
+from tenantcut.jobs.delta import run_tenant_delta
 from tenantcut.presets.retail_crm import SNAPSHOT
 from tenantcut.session import configure
 
@@ -43,7 +45,9 @@ def main(argv: list[str] | None = None) -> int:
     one.add_argument("--app", help="application name (default: the tenant name)")
     many = sub.add_parser("split-all", help="write many tenants' datasets in one job")
     many.add_argument("--tenant", action="append", default=[], help="NAME or NAME=APP; repeatable; default every typed tenant")
-    for sp in (one, many):
+    delta = sub.add_parser("tenant-delta", help="write what changed since a tenant's dataset was written")
+    delta.add_argument("--copy", required=True, help="output folder of an earlier split-tenant")
+    for sp in (one, many, delta):
         sp.add_argument(
             "--snapshot", required=True, help="folder with one <table>.parquet per table, or catalog:DATABASE"
         )
@@ -51,6 +55,7 @@ def main(argv: list[str] | None = None) -> int:
             "--table", action="append", default=[], metavar="NAME=STORED", help="a table that is stored under another name"
         )
         sp.add_argument("--out", required=True, help="new output folder")
+    for sp in (one, many):
         sp.add_argument("--full", action="store_true", help="use the complete 73-table manifest")
     args = p.parse_args(argv)
 
@@ -62,6 +67,9 @@ def main(argv: list[str] | None = None) -> int:
             report = crm.full_migration(spark, args.snapshot, *names, stored_as=stored_as)
         else:
             report = runs.run_split_tenant(spark, args.snapshot, SNAPSHOT, *names, stored_as=stored_as)
+    elif args.command == "tenant-delta":
+        changes = run_tenant_delta(spark, args.snapshot, SNAPSHOT, args.copy, args.out, stored_as=stored_as)
+        report = changes.groupBy("table_name", "change").count()
     else:
         names, apps = _pairs(args.tenant)
         if args.full:
