@@ -40,13 +40,18 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat documents of small sources, up to twice, so that large ones weigh less; every document stays."""
-    return mix(docs, jobs.words(), max_repeats=2).select("document.*")
+    """Repeat documents of small sources, up to twice, so that large ones weigh less; every document stays.
+
+    The rows are in the order of mixing, in which the repetitions of a document are far apart.
+    """
+    drawn = mix(docs, jobs.words(), max_repeats=2)
+    ordered = drawn.repartitionByRange("block", "block_order").sortWithinPartitions("block", "block_order")
+    return ordered.select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Place of every document piece in training sequences of 1024 tokens."""
-    return jobs.pack_documents(docs)
+    """Token ids of every document piece, and its place in training sequences of 1024 tokens."""
+    return jobs.pack_documents(docs, with_tokens=True)
 
 
 STAGES = [

@@ -72,9 +72,9 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return pack_documents(_documents(spark, folder))
 
 
-def pack_documents(docs: DataFrame) -> DataFrame:
-    """Pack ``docs`` into sequences of 1024 tokens, with a checksum instead of the ids of each piece."""
-    pieces = pack(docs, _tokenizer("byte_bpe_50k.json"), END_ID, capacity=1024, with_tokens=False)
+def pack_documents(docs: DataFrame, with_tokens: bool = False) -> DataFrame:
+    """Pack ``docs`` into sequences of 1024 tokens, with the ids of each piece or their checksum."""
+    pieces = pack(docs, _tokenizer("byte_bpe_50k.json"), END_ID, capacity=1024, with_tokens=with_tokens)
     return pieces.withColumn("length", F.col("length").cast("long"))
 
 

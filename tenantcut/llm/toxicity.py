@@ -59,6 +59,7 @@ def maximal_segments(scored: list[tuple[int, float]], drift: float) -> list[tupl
     shrinking it, and none overlap.
     """
     found: list[tuple[int, int, float, float]] = []  # first, last, total before it, total at its end
+    lower: list[int] = []  # by segment: the nearest earlier one that starts at a lower total, or -1
     total, at = 0.0, 0
     for position, weight in scored:
         before = total - drift * (position - at)
@@ -66,15 +67,15 @@ def maximal_segments(scored: list[tuple[int, float]], drift: float) -> list[tupl
         if weight <= 0:
             continue
         first, low = position, before
-        while True:
-            k = len(found) - 1
-            while k >= 0 and found[k][2] >= low:
-                k -= 1
-            if k < 0 or found[k][3] >= total:
-                break
+        k = len(found) - 1
+        while k >= 0 and found[k][2] >= low:
+            k = lower[k]
+        while k >= 0 and found[k][3] < total:
             first, low = found[k][0], found[k][2]
-            del found[k:]
+            k, merged = lower[k], k
+            del found[merged:], lower[merged:]
         found.append((first, position, low, total))
+        lower.append(k)
     return [(first, last, high - low) for first, last, low, high in found]
 
 
