@@ -3,13 +3,18 @@
 Both runs validate the snapshot and resolve every tenant before writing
 anything, never write into the snapshot folder, and finish with completion
 markers, so a half-written output is recognisable and a stopped ``split_all``
-can be resumed: a rerun redoes only the tenants that have no marker.
+can be resumed: a rerun redoes only the tenants that have no marker.  Every
+attempt at an all-tenant run writes to folders of its own, and a tenant's
+marker names the attempt whose rows count, so nothing that a stopped attempt
+left behind is ever read.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -108,10 +113,19 @@ def write_tenant_copy(
     return spark.read.parquet(f"{out_dir}/{AUDIT}")
 
 
+def finished_attempts(spark: SparkSession, out_dir: str) -> dict[str, str]:
+    """The tenants whose every table has been written, and the attempt that wrote them."""
+    m = _exists(spark, f"{out_dir}/{MARKER}", StructType.fromDDL("tables int, attempt string, tenant string"))
+    return {} if m is None else {r.tenant or "": r.attempt for r in m.orderBy("attempt").collect()}
+
+
 def done_tenants(spark: SparkSession, out_dir: str) -> set[str]:
     """Tenants whose every table has been written (their marker exists)."""
-    m = _exists(spark, f"{out_dir}/{MARKER}", StructType.fromDDL("tables int, tenant string"))
-    return set() if m is None else {r.tenant or "" for r in m.select("tenant").distinct().collect()}
+    return set(finished_attempts(spark, out_dir))
+
+
+def attempt_dir(out_dir: str, name: str, attempt: str) -> str:
+    return f"{out_dir}/{name}/attempt={attempt}"
 
 
 def run_split_all(
@@ -126,12 +140,14 @@ def run_split_all(
 ) -> DataFrame:
     """Write every listed tenant's dataset under ``out_dir``, partitioned by tenant.
 
-    Layout: ``<out>/<table>/tenant=<name>/`` per table, ``<out>/_schemas``
+    Layout: ``<out>/<table>/attempt=<id>/tenant=<name>/`` per table, ``<out>/_schemas``
     (each table's schema, so tables that end empty keep their columns),
     ``<out>/_share_summary``, ``<out>/_left_out`` (tenants without a type,
     which are left out when ``tenants`` is None) and ``<out>/_complete/tenant=<name>/`` per
-    finished tenant.  Tenants with a marker are skipped; the partitions of the
-    others are replaced, so a rerun after a stop yields the same data.
+    finished tenant, which names its attempt.  Tenants with a marker are
+    skipped.  The others are written anew, and what a stopped attempt wrote of
+    them is ignored: read the output with :func:`read_tenant_table` and
+    :func:`read_orphans`, or take the attempt from the marker.
     Returns ``(tenant, table_name, rows_left)``.
     """
     check_target(snapshot_dir, out_dir)
@@ -159,8 +175,9 @@ def write_all_tenants(
         todo = split_all(tables, manifest, pending, full.app_names, lookups_from=full)
 
         write_schemas(spark, todo.tables, out_dir)
+        attempt = uuid.uuid4().hex
         run_all(
-            lambda n=n, df=df: write_table(df, f"{out_dir}/{n}", partition_by="tenant", mode="overwrite")
+            lambda n=n, df=df: write_table(df, attempt_dir(out_dir, n, attempt), partition_by="tenant")
             for n, df in todo.tables.items()
         )
         summary_names = [n for n in todo.tables if not manifest.needs_type([n])]
@@ -168,8 +185,10 @@ def write_all_tenants(
         every = split_all(tables, manifest, None, names=summary_names, lookups_from=full)
         write_table(every.share_summary(summary_names), f"{out_dir}/{SUMMARY}", mode="overwrite")
         if manifest.references:
-            write_table(todo.orphans(), f"{out_dir}/{ORPHANS}", partition_by="tenant", mode="overwrite")
-        marker = spark.createDataFrame([(t, len(todo.tables)) for t in pending], "tenant string, tables int")
+            orphans = todo.orphans()
+            write_schemas(spark, {ORPHANS: orphans}, out_dir)
+            write_table(orphans, attempt_dir(out_dir, ORPHANS, attempt), partition_by="tenant")
+        marker = spark.createDataFrame([(t, len(todo.tables), attempt) for t in pending], "tenant string, tables int, attempt string")
         write_table(marker, f"{out_dir}/{MARKER}", partition_by="tenant", mode="append")
         full.close()
     return split_all_counts(spark, out_dir, list(full.tables), full.tenants)
@@ -189,15 +208,31 @@ def read_schemas(spark: SparkSession, out_dir: str) -> dict[str, StructType]:
 
 
 def read_tenant_table(
-    spark: SparkSession, out_dir: str, name: str, schemas: Mapping[str, StructType] | None = None
+    spark: SparkSession, out_dir: str, name: str, schemas: Mapping[str, StructType] | None = None,
+    finished: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """One table of a ``run_split_all`` output, with ``tenant`` as its first column."""
+    """One table of a ``run_split_all`` output for all finished tenants, with ``tenant`` as its first column."""
     schemas = read_schemas(spark, out_dir) if schemas is None else schemas
+    finished = finished_attempts(spark, out_dir) if finished is None else finished
     if name not in schemas:
         raise SnapshotError(f"no table {name!r} under {out_dir}")
-    schema = schemas[name]
-    rows = spark.read.schema(schema).parquet(f"{out_dir}/{name}").select(*schema.fieldNames())
-    return rows.withColumn("tenant", _tenant_name())
+    tenants: dict[str, list[str]] = {}
+    for tenant, attempt in finished.items():
+        tenants.setdefault(attempt, []).append(tenant)
+    parts = [
+        _read_tenants(spark, attempt_dir(out_dir, name, attempt), schemas[name], among) for attempt, among in sorted(tenants.items())
+    ]
+    return reduce(DataFrame.unionAll, parts) if parts else spark.createDataFrame([], schemas[name])
+
+
+def read_orphans(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The orphaned references of all finished tenants of a ``run_split_all`` output."""
+    return read_tenant_table(spark, out_dir, ORPHANS)
+
+
+def _read_tenants(spark: SparkSession, path: str, schema: StructType, tenants: Iterable[str] | None = None) -> DataFrame:
+    rows = spark.read.schema(schema).parquet(path).select(*schema.fieldNames()).withColumn("tenant", _tenant_name())
+    return rows if tenants is None else rows.where(F.col("tenant").isin(list(tenants)))
 
 
 def _tenant_name() -> Column:
@@ -207,13 +242,12 @@ def _tenant_name() -> Column:
 
 def split_all_counts(spark: SparkSession, out_dir: str, names: Sequence[str], tenants: Sequence[str]) -> DataFrame:
     """``(tenant, table_name, rows_left)`` for every finished tenant and table, zeros included."""
-    done = spark.read.schema("tables int, tenant string").parquet(f"{out_dir}/{MARKER}").select(
-        _tenant_name()
-    ).where(F.col("tenant").isin(list(tenants))).distinct()
+    finished = finished_attempts(spark, out_dir)
+    done = spark.createDataFrame([(t,) for t in finished if t in set(tenants)], "tenant string").coalesce(1)
     parts = []
     schemas = read_schemas(spark, out_dir)
     for name in names:
-        counts = read_tenant_table(spark, out_dir, name, schemas).groupBy("tenant").agg(F.count(F.lit(1)).alias("rows_left"))
+        counts = read_tenant_table(spark, out_dir, name, schemas, finished).groupBy("tenant").agg(F.count(F.lit(1)).alias("rows_left"))
         parts.append(
             done.join(counts, "tenant", "left").select(
                 "tenant", F.lit(name).alias("table_name"), F.coalesce("rows_left", F.lit(0)).cast("bigint").alias("rows_left")
@@ -232,9 +266,8 @@ def write_all_tenants_table(
     """Write one table for every tenant, partitioned by tenant, and read it back."""
     copy = split_all(tables, manifest, tenants, app_names, names=[name], reuse=True)
     df = copy.tables[name]
-    write_schemas(spark, copy.tables, out_dir)
     write_table(df, f"{out_dir}/{name}", partition_by="tenant")
-    return read_tenant_table(spark, out_dir, name)
+    return _read_tenants(spark, f"{out_dir}/{name}", df.schema)
 
 
 __all__ = [
@@ -243,6 +276,8 @@ __all__ = [
     "write_tenant_copy",
     "done_tenants",
     "load",
+    "finished_attempts",
+    "read_orphans",
     "read_tenant_table",
     "run_split_all",
     "run_split_tenant",

@@ -87,6 +87,30 @@ def test_rerun_redoes_only_unfinished_tenants_and_matches_a_fresh_run(spark, som
     assert got[("north", "franchise")] == 0
 
 
+def test_nothing_of_a_stopped_run_is_read_after_the_input_changed(spark, some_tables, monkeypatch):
+    """The first run stops before its markers; then all orders and the staff of one tenant are gone from the input."""
+    out, write = fresh(), runs.write_table
+
+    def stops(df, path, **options):
+        if path.endswith(runs.MARKER):
+            raise RuntimeError("stopped")
+        write(df, path, **options)
+
+    monkeypatch.setattr(runs, "write_table", stops)
+    with pytest.raises(RuntimeError, match="stopped"):
+        runs.write_all_tenants(spark, some_tables, SOME, ["north", "south"], None, out)
+    monkeypatch.undo()
+    assert runs.done_tenants(spark, out) == set()
+    assert runs.read_tenant_table(spark, out, "shop_orders").count() == 0
+
+    changed = {**some_tables, "shop_orders": some_tables["shop_orders"].where("false"), "users": some_tables["users"].where("id <> 1")}
+    once = fresh()
+    counts = [runs.write_all_tenants(spark, changed, SOME, ["north", "south"], None, folder) for folder in (out, once)]
+    assert _data(spark, out, RESUMED) == _data(spark, once, RESUMED)
+    assert Counter(map(tuple, counts[0].collect())) == Counter(map(tuple, counts[1].collect()))
+    assert Counter(map(tuple, runs.read_orphans(spark, out).collect())) == Counter(map(tuple, runs.read_orphans(spark, once).collect()))
+
+
 def test_adding_a_tenant_under_stock_settings_keeps_the_finished_ones(spark, some_tables):
     setting = "spark.sql.sources.partitionOverwriteMode"
     before = spark.conf.get(setting)
