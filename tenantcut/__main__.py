@@ -1,4 +1,4 @@
-"""Command line: ``python -m tenantcut split-tenant|split-all|tenant-delta ...`` (or through spark-submit).
+"""Command line: ``python -m tenantcut split-tenant|split-all|tenant-copy|tenant-delta ...`` (or through spark-submit).
 
 Examples::
 
@@ -7,6 +7,8 @@ Examples::
     python -m tenantcut split-all --snapshot /data/crm --out /data/out/all \\
         --tenant "Zarya Optics=zarya" --tenant "Maru Eyewear=maru"
     python -m tenantcut split-all --snapshot /data/crm --out /data/out/all    # every typed tenant
+    python -m tenantcut split-all --share-rows --snapshot /data/crm --out /data/out/all    # shared rows are stored once
+    python -m tenantcut tenant-copy --from /data/out/all --tenant "Zarya Optics" --out /data/out/zarya
     python -m tenantcut tenant-delta --snapshot /data/crm-today --copy /data/out/zarya --out /data/out/zarya-delta
 
 ``--full`` migrates the complete 73-table database instead of the twelve-table snapshot.  The further
@@ -45,6 +47,11 @@ def main(argv: list[str] | None = None) -> int:
     one.add_argument("--app", help="application name (default: the tenant name)")
     many = sub.add_parser("split-all", help="write many tenants' datasets in one job")
     many.add_argument("--tenant", action="append", default=[], help="NAME or NAME=APP; repeatable; default every typed tenant")
+    many.add_argument("--share-rows", action="store_true", help="store rows that tenants see alike once")
+    taken = sub.add_parser("tenant-copy", help="write one tenant's dataset out of the output of split-all")
+    taken.add_argument("--from", dest="all_dir", required=True, help="output folder of split-all")
+    taken.add_argument("--tenant", required=True)
+    taken.add_argument("--out", required=True, help="new output folder")
     delta = sub.add_parser("tenant-delta", help="write what changed since a tenant's dataset was written")
     delta.add_argument("--copy", required=True, help="output folder of an earlier split-tenant")
     for sp in (one, many, delta):
@@ -60,22 +67,26 @@ def main(argv: list[str] | None = None) -> int:
     args = p.parse_args(argv)
 
     spark = configure(SparkSession.builder.appName(f"tenantcut {args.command}").getOrCreate())
-    stored_as = dict(x.split("=", 1) for x in args.table)
+    stored_as = dict(x.split("=", 1) for x in getattr(args, "table", ()))
     if args.command == "split-tenant":
         names = args.tenant, args.app or args.tenant, args.out
         if args.full:
             report = crm.full_migration(spark, args.snapshot, *names, stored_as=stored_as)
         else:
             report = runs.run_split_tenant(spark, args.snapshot, SNAPSHOT, *names, stored_as=stored_as)
+    elif args.command == "tenant-copy":
+        report = runs.write_tenant_from_all(spark, args.all_dir, args.tenant, args.out)
     elif args.command == "tenant-delta":
         changes = run_tenant_delta(spark, args.snapshot, SNAPSHOT, args.copy, args.out, stored_as=stored_as)
         report = changes.groupBy("table_name", "change").count()
     else:
         names, apps = _pairs(args.tenant)
         if args.full:
-            report = crm.full_split_all(spark, args.snapshot, names or None, apps, args.out, stored_as=stored_as)
+            report = crm.full_split_all(spark, args.snapshot, names or None, apps, args.out, stored_as, args.share_rows)
         else:
-            report = runs.run_split_all(spark, args.snapshot, SNAPSHOT, names or None, apps, args.out, stored_as=stored_as)
+            report = runs.run_split_all(
+                spark, args.snapshot, SNAPSHOT, names or None, apps, args.out, stored_as=stored_as, share_rows=args.share_rows
+            )
         for row in spark.read.schema("tenant string").parquet(f"{args.out}/{runs.LEFT_OUT}").collect():
             print(f"left out, because its type is unknown: {row.tenant!r}")
     report.orderBy(*report.columns[:2]).show(report.count(), truncate=False)

@@ -153,13 +153,13 @@ def full_migration(spark, folder, tenant=None, app_name=None, out_dir=None, stor
 
 
 def full_split_all(
-    spark, folder, tenants: Sequence[str] | None = None, app_names: AppNames = None, out_dir=None, stored_as=None
+    spark, folder, tenants: Sequence[str] | None = None, app_names: AppNames = None, out_dir=None, stored_as=None, share_rows=False
 ) -> DataFrame:
     """Write many tenants' copies of all 73 tables in one job; return rows left per tenant and table."""
     out = out_dir or new_output_dir(spark, "full-crm-all")
     check_target(folder, out)
     tables = whole_database(spark, folder, stored_as)
-    return write_all_tenants(spark, tables, full_manifest(tables), tenants, app_names, out)
+    return write_all_tenants(spark, tables, full_manifest(tables), tenants, app_names, out, share_rows)
 
 
 def full_value_changes(spark, folder, tenant=None, app_name=None) -> DataFrame:

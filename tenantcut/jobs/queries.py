@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tenantcut.jobs.runs import load, run_split_all, run_split_tenant, write_all_tenants_table
+from tenantcut.jobs.runs import load, run_split_all, run_split_tenant, stored_counts, write_all_tenants_table
 from tenantcut.operators.checks import find_orphans, table_counts
 from tenantcut.operators.ownership import HI, KEY, LO, attach_owners, foreign_keys, owner_names, owners_by_children
 from tenantcut.operators.prune import (
@@ -452,3 +452,13 @@ def split_all_query(spark, snapshot_dir, tenants=None, app_names=None, out_dir=N
     """
     out = out_dir or new_output_dir(spark, "split-all")
     return run_split_all(spark, snapshot_dir, SNAPSHOT, tenants, app_names, out)
+
+
+def split_all_sharing_rows_query(spark, snapshot_dir, out_dir=None):
+    """Write every typed tenant's copy with shared rows stored once; return how many rows that saves per table.
+
+    ``copied_rows`` counts the rows of all copies together, ``stored_rows`` what is stored for them.
+    """
+    out = out_dir or new_output_dir(spark, "split-all-sharing")
+    run_split_all(spark, snapshot_dir, SNAPSHOT, None, None, out, share_rows=True)
+    return stored_counts(spark, out)

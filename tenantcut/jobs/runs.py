@@ -7,6 +7,10 @@ can be resumed: a rerun redoes only the tenants that have no marker.  Every
 attempt at an all-tenant run writes to folders of its own, and a tenant's
 marker names the attempt whose rows count, so nothing that a stopped attempt
 left behind is ever read.
+
+Rows that tenants share can be stored once (``share_rows``).  The output is
+then about as large as the input, and :func:`read_tenant_table` gives the same
+rows; :func:`write_tenant_from_all` writes one tenant's copy out of it.
 """
 
 from __future__ import annotations
@@ -19,12 +23,13 @@ from functools import reduce
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from tenantcut.operators.checks import find_orphans_at_once, table_counts
 from tenantcut.plans.manifest import Manifest
 from tenantcut.plans.parallel import run_all
 from tenantcut.plans.split import AppNames, split_all, split_tenant
+from tenantcut.plans.stored import NOT_FOR, copied
 from tenantcut.sources.snapshot import SnapshotError, read_snapshot, validate_snapshot, write_table
 
 MARKER = "_complete"
@@ -33,6 +38,9 @@ ORPHANS = "_orphans"
 SCHEMAS = "_schemas"
 SUMMARY = "_share_summary"
 LEFT_OUT = "_left_out"
+MARKER_SCHEMA = "app_name string, tables int, attempt string, tenant string"
+#: Attempts whose folders hold shared rows once start with this.
+SHARING = "shared-"
 
 
 def check_target(snapshot_dir: str, out_dir: str) -> None:
@@ -43,7 +51,7 @@ def check_target(snapshot_dir: str, out_dir: str) -> None:
         raise SnapshotError(f"output folder {out_dir} overlaps the input snapshot {snapshot_dir}")
 
 
-def _exists(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+def _exists(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame | None:
     try:
         r = spark.read
         if schema is not None:
@@ -115,7 +123,7 @@ def write_tenant_copy(
 
 def finished_attempts(spark: SparkSession, out_dir: str) -> dict[str, str]:
     """The tenants whose every table has been written, and the attempt that wrote them."""
-    m = _exists(spark, f"{out_dir}/{MARKER}", StructType.fromDDL("tables int, attempt string, tenant string"))
+    m = _exists(spark, f"{out_dir}/{MARKER}", MARKER_SCHEMA)
     return {} if m is None else {r.tenant or "": r.attempt for r in m.orderBy("attempt").collect()}
 
 
@@ -137,6 +145,7 @@ def run_split_all(
     out_dir: str,
     extra: Sequence[str] = (),
     stored_as: Mapping[str, str] | None = None,
+    share_rows: bool = False,
 ) -> DataFrame:
     """Write every listed tenant's dataset under ``out_dir``, partitioned by tenant.
 
@@ -148,11 +157,13 @@ def run_split_all(
     skipped.  The others are written anew, and what a stopped attempt wrote of
     them is ignored: read the output with :func:`read_tenant_table` and
     :func:`read_orphans`, or take the attempt from the marker.
+    With ``share_rows``, rows that tenants see alike are stored once, in the
+    partition without a tenant name.
     Returns ``(tenant, table_name, rows_left)``.
     """
     check_target(snapshot_dir, out_dir)
     tables = load(spark, snapshot_dir, manifest, extra, stored_as)
-    return write_all_tenants(spark, tables, manifest, tenants, app_names, out_dir)
+    return write_all_tenants(spark, tables, manifest, tenants, app_names, out_dir, share_rows)
 
 
 def write_all_tenants(
@@ -162,6 +173,7 @@ def write_all_tenants(
     tenants: Sequence[str] | None,
     app_names: AppNames,
     out_dir: str,
+    share_rows: bool = False,
 ) -> DataFrame:
     """Write every listed tenant's copy of ``tables`` under ``out_dir`` (layout of :func:`run_split_all`)."""
     validate_snapshot(tables, manifest)
@@ -175,10 +187,11 @@ def write_all_tenants(
         todo = split_all(tables, manifest, pending, full.app_names, lookups_from=full)
 
         write_schemas(spark, todo.tables, out_dir)
-        attempt = uuid.uuid4().hex
+        attempt = (SHARING if share_rows else "") + uuid.uuid4().hex
+        stored = {n: todo.stored_once(n) for n in todo.tables} if share_rows else todo.tables
         run_all(
             lambda n=n, df=df: write_table(df, attempt_dir(out_dir, n, attempt), partition_by="tenant")
-            for n, df in todo.tables.items()
+            for n, df in stored.items()
         )
         summary_names = [n for n in todo.tables if not manifest.needs_type([n])]
         # Who shares a row does not depend on which tenants are written.
@@ -188,7 +201,7 @@ def write_all_tenants(
             orphans = todo.orphans()
             write_schemas(spark, {ORPHANS: orphans}, out_dir)
             write_table(orphans, attempt_dir(out_dir, ORPHANS, attempt), partition_by="tenant")
-        marker = spark.createDataFrame([(t, len(todo.tables), attempt) for t in pending], "tenant string, tables int, attempt string")
+        marker = spark.createDataFrame([(full.app_names[t], len(todo.tables), attempt, t) for t in pending], MARKER_SCHEMA)
         write_table(marker, f"{out_dir}/{MARKER}", partition_by="tenant", mode="append")
         full.close()
     return split_all_counts(spark, out_dir, list(full.tables), full.tenants)
@@ -209,22 +222,85 @@ def read_schemas(spark: SparkSession, out_dir: str) -> dict[str, StructType]:
 
 def read_tenant_table(
     spark: SparkSession, out_dir: str, name: str, schemas: Mapping[str, StructType] | None = None,
-    finished: Mapping[str, str] | None = None,
+    finished: Mapping[str, str] | None = None, tenants: Iterable[str] | None = None,
 ) -> DataFrame:
-    """One table of a ``run_split_all`` output for all finished tenants, with ``tenant`` as its first column."""
+    """One table of a ``run_split_all`` output, with ``tenant`` as its first column.
+
+    Holds all finished tenants, or those of ``tenants``, whose folders alone are read then.
+    """
     schemas = read_schemas(spark, out_dir) if schemas is None else schemas
-    finished = finished_attempts(spark, out_dir) if finished is None else finished
     if name not in schemas:
         raise SnapshotError(f"no table {name!r} under {out_dir}")
-    tenants: dict[str, list[str]] = {}
-    for tenant, attempt in finished.items():
-        tenants.setdefault(attempt, []).append(tenant)
-    parts = [
-        _read_tenants(spark, attempt_dir(out_dir, name, attempt), schemas[name], among) for attempt, among in sorted(tenants.items())
-    ]
+    parts = []
+    for attempt, among in _by_attempt(spark, out_dir, finished, tenants):
+        path = attempt_dir(out_dir, name, attempt)
+        if attempt.startswith(SHARING):
+            parts.append(copied(_stored_rows(spark, path, schemas[name], among), among))
+        else:
+            parts.append(_read_tenants(spark, path, schemas[name], among))
     return reduce(DataFrame.unionAll, parts) if parts else spark.createDataFrame([], schemas[name])
 
 
+def _by_attempt(
+    spark: SparkSession, out_dir: str, finished: Mapping[str, str] | None, tenants: Iterable[str] | None = None
+) -> list[tuple[str, list[str]]]:
+    """Each attempt that finished tenants, and the names of those that are asked for."""
+    finished = finished_attempts(spark, out_dir) if finished is None else finished
+    asked = set(finished if tenants is None else tenants)
+    found: dict[str, list[str]] = {}
+    for tenant, attempt in finished.items():
+        if tenant in asked:
+            found.setdefault(attempt, []).append(tenant)
+    return sorted(found.items())
+
+
+def _stored_rows(spark: SparkSession, path: str, schema: StructType, tenants: Iterable[str]) -> DataFrame:
+    """The rows of an attempt that stores shared rows once, as they are stored."""
+    whole = StructType([*schema.fields, StructField(NOT_FOR, ArrayType(StringType()))])
+    rows = spark.read.schema(whole).parquet(path).select(*whole.fieldNames())
+    return rows.where(F.col("tenant").isNull() | F.col("tenant").isin(list(tenants)))
+
+
+def stored_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Per table of an all-tenant output: the rows of all finished copies together, and the rows stored for them.
+
+    Returns ``(table_name, copied_rows, stored_rows)``.
+    """
+    schemas, finished = read_schemas(spark, out_dir), finished_attempts(spark, out_dir)
+    parts = []
+    for name in sorted(set(schemas) - {ORPHANS}):
+        for attempt, among in _by_attempt(spark, out_dir, finished):
+            stored = _stored_rows(spark, attempt_dir(out_dir, name, attempt), schemas[name], among)
+            copies = F.when(F.col(NOT_FOR).isNull(), 1).otherwise(len(among) - F.size(F.array_intersect(NOT_FOR, F.array(*map(F.lit, among)))))
+            parts.append(stored.select(F.lit(name).alias("table_name"), copies.alias("copies")))
+    every = spark.createDataFrame([(n,) for n in schemas if n != ORPHANS], "table_name string").coalesce(1)
+    counts = reduce(DataFrame.unionAll, parts).groupBy("table_name").agg(F.sum("copies").alias("copied"), F.count(F.lit(1)).alias("stored"))
+    zero = F.lit(0).cast("bigint")
+    return every.join(counts, "table_name", "left").select(
+        "table_name", F.coalesce("copied", zero).alias("copied_rows"), F.coalesce("stored", zero).alias("stored_rows")
+    )
+
+
+def write_tenant_from_all(spark: SparkSession, all_dir: str, tenant: str, out_dir: str) -> DataFrame:
+    """Write one finished tenant's copy out of an all-tenant output; return its rows per table.
+
+    Layout: ``<out>/<table>`` per table, ``<out>/_orphans`` and, last,
+    ``<out>/_complete``, as :func:`run_split_tenant` writes them.
+    """
+    check_target(all_dir, out_dir)
+    marker = _exists(spark, f"{all_dir}/{MARKER}", MARKER_SCHEMA)
+    made = None if marker is None else marker.where(F.coalesce("tenant", F.lit("")) == tenant).first()
+    if made is None:
+        raise SnapshotError(f"tenant {tenant!r} is not finished under {all_dir}")
+    schemas, finished = read_schemas(spark, all_dir), {tenant: made.attempt}
+    run_all(
+        lambda n=n: write_table(read_tenant_table(spark, all_dir, n, schemas, finished).drop("tenant"), f"{out_dir}/{n}") for n in schemas
+    )
+    done = spark.createDataFrame([(tenant, made.app_name, made.tables)], "tenant string, app_name string, tables int")
+    write_table(done.coalesce(1), f"{out_dir}/{MARKER}")
+    return table_counts({n: spark.read.parquet(f"{out_dir}/{n}") for n in schemas if n != ORPHANS})
+
+
 def read_orphans(spark: SparkSession, out_dir: str) -> DataFrame:
     """The orphaned references of all finished tenants of a ``run_split_all`` output."""
     return read_tenant_table(spark, out_dir, ORPHANS)
@@ -240,6 +316,19 @@ def _tenant_name() -> Column:
     return F.coalesce("tenant", F.lit("")).alias("tenant")
 
 
+def _rows_left(spark: SparkSession, out_dir: str, name: str, schemas: Mapping[str, StructType], finished: Mapping[str, str]) -> DataFrame:
+    """Rows per finished tenant; shared rows are counted before they are dealt out."""
+    parts = []
+    for attempt, among in _by_attempt(spark, out_dir, finished):
+        path, n = attempt_dir(out_dir, name, attempt), F.count(F.lit(1)).alias("n")
+        if attempt.startswith(SHARING):
+            parts.append(copied(_stored_rows(spark, path, schemas[name], among).groupBy("tenant", NOT_FOR).agg(n), among))
+        else:
+            parts.append(_read_tenants(spark, path, schemas[name], among).groupBy("tenant").agg(n))
+    rows = reduce(DataFrame.unionAll, parts) if parts else spark.createDataFrame([], "tenant string, n bigint")
+    return rows.groupBy("tenant").agg(F.sum("n").alias("rows_left"))
+
+
 def split_all_counts(spark: SparkSession, out_dir: str, names: Sequence[str], tenants: Sequence[str]) -> DataFrame:
     """``(tenant, table_name, rows_left)`` for every finished tenant and table, zeros included."""
     finished = finished_attempts(spark, out_dir)
@@ -247,7 +336,7 @@ def split_all_counts(spark: SparkSession, out_dir: str, names: Sequence[str], te
     parts = []
     schemas = read_schemas(spark, out_dir)
     for name in names:
-        counts = read_tenant_table(spark, out_dir, name, schemas, finished).groupBy("tenant").agg(F.count(F.lit(1)).alias("rows_left"))
+        counts = _rows_left(spark, out_dir, name, schemas, finished)
         parts.append(
             done.join(counts, "tenant", "left").select(
                 "tenant", F.lit(name).alias("table_name"), F.coalesce("rows_left", F.lit(0)).cast("bigint").alias("rows_left")
@@ -282,6 +371,8 @@ __all__ = [
     "run_split_all",
     "run_split_tenant",
     "split_all_counts",
+    "stored_counts",
     "table_counts",
     "write_all_tenants_table",
+    "write_tenant_from_all",
 ]

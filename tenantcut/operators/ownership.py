@@ -122,6 +122,6 @@ def attach_owners(df: DataFrame, column: str, owners: DataFrame, lo: str, hi: st
 
 
 def foreign_for(lo: str, hi: str, tenant) -> "F.Column":
-    """TRUE when owner bounds hold a name other than ``tenant`` (a Column or a name)."""
+    """TRUE when owner bounds hold a name other than ``tenant`` (a Column or a name; NULL is nobody's name)."""
     t = F.lit(tenant) if isinstance(tenant, str) else tenant
-    return F.col(lo).isNotNull() & ~((F.col(lo) == t) & (F.col(hi) == t))
+    return F.col(lo).isNotNull() & ~(F.col(lo).eqNullSafe(t) & F.col(hi).eqNullSafe(t))

@@ -62,6 +62,7 @@ from tenantcut.plans.manifest import (
     Rehome,
     Remap,
 )
+from tenantcut.plans.stored import NAMES, NOT_FOR
 from tenantcut.session import remove_scratch, scratch_dir
 
 
@@ -434,24 +435,54 @@ class _AllTenants:
         hi_c = None if not his else his[0] if len(his) == 1 else F.greatest(*his)
         return df, lo_c, hi_c, dropped, ent, remaps
 
-    def table(self, name: str) -> DataFrame:
+    def own_values(self, name: str, remaps) -> Column:
+        """The tenants that see a shared row with values of their own; all others see it alike."""
+        everyone, nobody = self._names_array(), F.array().cast(NAMES)
+        own = nobody
+        for s in self.m.tables.get(name, ()):
+            if isinstance(s, Assign) and any(v is APP_NAME for v in s.values.values()):
+                own = everyone
+            elif isinstance(s, Rehome):
+                own = F.array_union(own, F.when(F.col(s.key).isin(list(s.ids)), everyone).otherwise(nobody))
+        for _, lo, hi in remaps:
+            # The owner of what the reference names keeps the reference.
+            owned = (F.col(lo) == F.col(hi)) & F.array_contains(everyone, F.col(lo))
+            own = F.array_union(own, F.when(owned, F.array(lo)).otherwise(nobody))
+        return own
+
+    def table(self, name: str, once: bool = False) -> DataFrame:
+        """Every tenant's copy; with ``once``, as rows to store (see :mod:`tenantcut.plans.stored`)."""
         cols = self.tables[name].columns
         df, lo, hi, dropped, ent, remaps = self.bounds(name)
-        names = self._names_array()
+        names, nobody = self._names_array(), F.array().cast(NAMES)
+        df = df.where(~dropped)
+        everyone = names
+        if once:
+            if NOT_FOR in cols:
+                raise ValueError(f"table {name!r} has a column {NOT_FOR!r}, the name that stored rows use; rename it first")
+            own = not_for = self.own_values(name, remaps)
+            if ent:
+                entitled = F.filter(names, lambda t: F.array_contains("__link_types", self._lookup(self.types, t)))
+                not_for = F.array_union(own, F.when(F.col("__n_links").isNull(), nobody).otherwise(F.array_except(names, entitled)))
+            df = df.withColumn(NOT_FOR, not_for)
+            alike = F.when(F.size(NOT_FOR) < len(self.targets), F.array(F.lit(None).cast("string"))).otherwise(nobody)
+            everyone = F.concat(own, alike)
         if lo is None:
-            targets = names
+            targets = everyone
         else:
             targets = (
-                F.when(lo.isNull(), names)
+                F.when(lo.isNull(), everyone)
                 .when((lo == hi) & F.array_contains(names, lo), F.array(lo))
-                .otherwise(F.array().cast("array<string>"))
+                .otherwise(nobody)
             )
-        df = df.where(~dropped).withColumn("tenant", F.explode(targets))
+        df = df.withColumn("tenant", F.explode(targets))
         tenant = F.col("tenant")
         if ent:
-            df = df.where(
-                F.col("__n_links").isNull() | F.array_contains(F.col("__link_types"), self._lookup(self.types, tenant))
-            )
+            entitled = F.col("__n_links").isNull() | F.array_contains(F.col("__link_types"), self._lookup(self.types, tenant))
+            df = df.where(entitled | tenant.isNull() if once else entitled)
+        if once:
+            df = df.withColumn(NOT_FOR, F.when(tenant.isNull(), F.col(NOT_FOR)))
+            cols = [NOT_FOR, *cols]
         remap_cols = {id(s): (lo_, hi_) for s, lo_, hi_ in remaps}
         for s in self.m.tables.get(name, ()):
             if isinstance(s, Assign):
@@ -505,6 +536,10 @@ class AllTenantsSplit:
         """Tenants that were not asked for by name and cannot be split for, because their type is unknown."""
         return self.plan.left_out
 
+    def stored_once(self, name: str) -> DataFrame:
+        """The copies of one table with each row that tenants see alike stored once (see :mod:`tenantcut.plans.stored`)."""
+        return self.plan.table(name, once=True)
+
     def orphans(self, references=None) -> DataFrame:
         """Per tenant, kept rows whose non-NULL reference finds no kept target row of the same tenant."""
         refs = self.plan.m.references if references is None else references
