@@ -1,4 +1,4 @@
-"""Command line: ``python -m tenantcut split-tenant|split-all|tenant-copy|tenant-delta ...`` (or through spark-submit).
+"""Command line: ``python -m tenantcut split-tenant|split-all|tenant-copy|tenant-delta|store-by-order ...`` (or through spark-submit).
 
 Examples::
 
@@ -10,6 +10,7 @@ Examples::
     python -m tenantcut split-all --share-rows --snapshot /data/crm --out /data/out/all    # shared rows are stored once
     python -m tenantcut tenant-copy --from /data/out/all --tenant "Zarya Optics" --out /data/out/zarya
     python -m tenantcut tenant-delta --snapshot /data/crm-today --copy /data/out/zarya --out /data/out/zarya-delta
+    python -m tenantcut store-by-order --snapshot /data/crm --database crm --buckets 2000
 
 ``--full`` migrates the complete 73-table database instead of the twelve-table snapshot.  The further
 tables are read from the CRM's bulk export if it is there, else one by one.
@@ -54,13 +55,17 @@ def main(argv: list[str] | None = None) -> int:
     taken.add_argument("--out", required=True, help="new output folder")
     delta = sub.add_parser("tenant-delta", help="write what changed since a tenant's dataset was written")
     delta.add_argument("--copy", required=True, help="output folder of an earlier split-tenant")
-    for sp in (one, many, delta):
+    store = sub.add_parser("store-by-order", help="store the 73 tables in the catalogue so that order lines are pruned without a shuffle")
+    store.add_argument("--database", required=True, help="database of the catalogue; its tables must not exist yet")
+    store.add_argument("--buckets", type=int, required=True, help="at least the number of shuffle partitions")
+    for sp in (one, many, delta, store):
         sp.add_argument(
             "--snapshot", required=True, help="folder with one <table>.parquet per table, or catalog:DATABASE"
         )
         sp.add_argument(
             "--table", action="append", default=[], metavar="NAME=STORED", help="a table that is stored under another name"
         )
+    for sp in (one, many, delta):
         sp.add_argument("--out", required=True, help="new output folder")
     for sp in (one, many):
         sp.add_argument("--full", action="store_true", help="use the complete 73-table manifest")
@@ -68,6 +73,9 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = configure(SparkSession.builder.appName(f"tenantcut {args.command}").getOrCreate())
     stored_as = dict(x.split("=", 1) for x in getattr(args, "table", ()))
+    if args.command == "store-by-order":
+        crm.store_by_order(spark, args.snapshot, args.database, args.buckets, stored_as)
+        return 0
     if args.command == "split-tenant":
         names = args.tenant, args.app or args.tenant, args.out
         if args.full:

@@ -37,16 +37,20 @@ def as_text(value: Column, data_type: DataType) -> Column:
 NULL_SPREAD = 1 << 16
 
 
+def spread_reference(df: DataFrame, column: str) -> Column:
+    """The reference itself or, for NULL, a negative stand-in derived from the row's first other column."""
+    others = [f.name for f in df.schema.fields if f.name != column and isinstance(f.dataType, AtomicType)]
+    row = [F.col(c) for c in others[:1]] or [F.col(column)]
+    return F.coalesce(F.col(column), F.lit(-1) - F.pmod(F.xxhash64(*row), F.lit(NULL_SPREAD)))
+
+
 def reference_match(df: DataFrame, column: str, key: str) -> Column:
     """Join condition ``df.column = key`` that keeps NULL references off a single reducer.
 
     A NULL never matches, but as a join key every NULL hashes to the same
     shuffle partition, and a nullable reference can hold a large share of a
-    table.  The key used for partitioning is therefore the reference itself
-    or, for NULL, a negative stand-in derived from the row's first other column; the
-    ``IS NOT NULL`` half of the condition keeps stand-ins from matching.
+    table.  The key used for partitioning is therefore that of
+    :func:`spread_reference`; the ``IS NOT NULL`` half of the condition keeps
+    stand-ins from matching.
     """
-    others = [f.name for f in df.schema.fields if f.name != column and isinstance(f.dataType, AtomicType)]
-    row = [F.col(c) for c in others[:1]] or [F.col(column)]
-    spread = F.coalesce(F.col(column), F.lit(-1) - F.pmod(F.xxhash64(*row), F.lit(NULL_SPREAD)))
-    return (spread == F.col(key)) & F.col(column).isNotNull()
+    return (spread_reference(df, column) == F.col(key)) & F.col(column).isNotNull()

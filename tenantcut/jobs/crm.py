@@ -27,10 +27,12 @@ from tenantcut.presets.retail_crm import (
     DOCUMENT_LINES,
     EMPTIED_CATALOGUES,
     FULL,
+    ORDER_DEPENDANTS,
     PRODUCT_SUBTYPES,
     references_by_name,
 )
 from tenantcut.session import new_output_dir, scratch_dir
+from tenantcut.sources.buckets import bucket_columns, store_snapshot
 from tenantcut.sources.crm_export import has_crm_export, read_crm_export
 
 STOCK_DOCUMENTS = ("revisions", "cancellations", "orderstosuppliers") + tuple(
@@ -149,7 +151,18 @@ def full_migration(spark, folder, tenant=None, app_name=None, out_dir=None, stor
     out = out_dir or new_output_dir(spark, "full-crm")
     check_target(folder, out)
     tables, name = whole_database(spark, folder, stored_as), chosen_tenant(spark, tenant)
-    return write_tenant_copy(spark, tables, full_manifest(tables), name, chosen_app(spark, name, app_name), out)
+    buckets = bucket_columns(spark, folder, list(tables), stored_as)
+    return write_tenant_copy(spark, tables, full_manifest(tables), name, chosen_app(spark, name, app_name), out, buckets)
+
+
+def store_by_order(spark, folder, database: str, buckets: int, stored_as=None) -> None:
+    """Store all 73 tables in a database of the catalogue, those that belong to an order in buckets of it.
+
+    Later runs on ``catalog:<database>`` prune the 13 tables of order lines and
+    payments without shuffling them.
+    """
+    by_order = {"shop_orders": "id", **dict.fromkeys(ORDER_DEPENDANTS, "order_id")}
+    store_snapshot(spark, whole_database(spark, folder, stored_as), database, by_order, buckets)
 
 
 def full_split_all(

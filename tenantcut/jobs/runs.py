@@ -30,6 +30,7 @@ from tenantcut.plans.manifest import Manifest
 from tenantcut.plans.parallel import run_all
 from tenantcut.plans.split import AppNames, split_all, split_tenant
 from tenantcut.plans.stored import NOT_FOR, copied
+from tenantcut.sources.buckets import bucket_columns
 from tenantcut.sources.snapshot import SnapshotError, read_snapshot, validate_snapshot, write_table
 
 MARKER = "_complete"
@@ -92,15 +93,17 @@ def run_split_tenant(
     """
     check_target(snapshot_dir, out_dir)
     tables = load(spark, snapshot_dir, manifest, extra, stored_as)
-    return write_tenant_copy(spark, tables, manifest, tenant, app_name, out_dir)
+    buckets = bucket_columns(spark, snapshot_dir, list(tables), stored_as)
+    return write_tenant_copy(spark, tables, manifest, tenant, app_name, out_dir, buckets)
 
 
 def write_tenant_copy(
-    spark: SparkSession, tables: Mapping[str, DataFrame], manifest: Manifest, tenant: str, app_name: str, out_dir: str
+    spark: SparkSession, tables: Mapping[str, DataFrame], manifest: Manifest, tenant: str, app_name: str, out_dir: str,
+    buckets: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Write the tenant's copy of ``tables`` under ``out_dir`` (layout of :func:`run_split_tenant`)."""
     validate_snapshot(tables, manifest)
-    copy = split_tenant(tables, manifest, tenant, app_name, reuse=True)
+    copy = split_tenant(tables, manifest, tenant, app_name, reuse=True, buckets=buckets)
     run_all(lambda n=n, df=df: write_table(df, f"{out_dir}/{n}") for n, df in copy.tables.items())
     written = {n: spark.read.parquet(f"{out_dir}/{n}") for n in copy.tables}
     if manifest.references:

@@ -34,6 +34,19 @@ def prune(df: DataFrame, column: str, keys: DataFrame, only_if: Column | str | N
     return df.join(k, cond, "left_anti")
 
 
+def prune_in_place(df: DataFrame, column: str, keys: DataFrame, only_if: Column | str | None = None) -> DataFrame:
+    """:func:`prune` for a table that is stored in buckets of ``column``: the table is not shuffled.
+
+    The join needs the bare column.  Rows without a reference always stay, so
+    they pass beside the join and cannot pile up in one of its tasks.
+    """
+    cond = F.col(column) == F.col(KEY)
+    if only_if is not None:
+        cond = cond & predicate(only_if)
+    linked = df.where(F.col(column).isNotNull()).join(_as_keys(keys), cond, "left_anti")
+    return linked.unionAll(df.where(F.col(column).isNull()))
+
+
 def keep_only(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     """Rows whose ``column`` is in ``keys`` (a semi join)."""
     return df.join(_as_keys(keys), reference_match(df, column, KEY), "left_semi")

@@ -29,7 +29,7 @@ from tenantcut.operators.ownership import (
     owner_names,
     owners_by_children,
 )
-from tenantcut.operators.prune import keep_only, prune, prune_by_children, prune_by_entitlement
+from tenantcut.operators.prune import keep_only, prune, prune_by_children, prune_by_entitlement, prune_in_place
 from tenantcut.operators.tenants import (
     TenantInfo,
     TenantTypeError,
@@ -108,8 +108,11 @@ class TenantSplit:
 
 
 class _OneTenant:
-    def __init__(self, tables: Mapping[str, DataFrame], manifest: Manifest, tenant: str, app_name: str):
+    def __init__(
+        self, tables: Mapping[str, DataFrame], manifest: Manifest, tenant: str, app_name: str, buckets: Mapping[str, str]
+    ):
         m = manifest
+        self.buckets = buckets
         self.tables = tables
         self.m = m
         self.info = resolve_tenant(tables[m.tenant_table], tenant, m.tenant_key, m.name_column, m.type_column)
@@ -128,8 +131,11 @@ class _OneTenant:
 
     def table(self, name: str) -> DataFrame:
         df = self.tables[name]
-        for step in self.m.tables.get(name, ()):
-            df = self.step(df, step)
+        for i, step in enumerate(self.m.tables.get(name, ())):
+            if i == 0 and isinstance(step, Prune) and step.path[0].column == self.buckets.get(name):
+                df = prune_in_place(df, step.path[0].column, self.keys(step.path), step.only_if)
+            else:
+                df = self.step(df, step)
         return df
 
     def step(self, df: DataFrame, s) -> DataFrame:
@@ -234,6 +240,7 @@ def split_tenant(
     app_name: str,
     names: Iterable[str] | None = None,
     reuse: bool = False,
+    buckets: Mapping[str, str] | None = None,
 ) -> TenantSplit:
     """One tenant's copy of every table (or of ``names``), as lazy DataFrames.
 
@@ -241,9 +248,11 @@ def split_tenant(
     selected table is judged by the tenant's type and that type is NULL.
     Tables without steps pass through unchanged.  With ``reuse``, key sets
     that several steps share are computed once (see :func:`materialize`);
-    use it when all copies will be written.
+    use it when all copies will be written.  ``buckets`` names the column by
+    which a table is stored (see :mod:`tenantcut.sources.buckets`); a prune on
+    it then leaves the table where it lies.
     """
-    plan = _OneTenant(tables, manifest, tenant, app_name)
+    plan = _OneTenant(tables, manifest, tenant, app_name, buckets or {})
     selected = list(tables) if names is None else list(names)
     if manifest.needs_type(selected):
         plan.info.require_type()
