@@ -11,15 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenantcut.functions.columns import predicate, reference_match
+from tenantcut.functions.columns import predicate
+from tenantcut.operators.keysets import BLOCK, as_keys, key_match
 from tenantcut.operators.ownership import KEY
 
 
-def _as_keys(keys: DataFrame) -> DataFrame:
-    first = keys.columns[0]
-    return keys.select(F.col(first).alias(KEY)) if first != KEY else keys
-
-
 def prune(df: DataFrame, column: str, keys: DataFrame, only_if: Column | str | None = None) -> DataFrame:
     """Drop rows whose ``column`` is in ``keys`` (and, if given, ``only_if`` is TRUE).
 
@@ -27,8 +23,8 @@ def prune(df: DataFrame, column: str, keys: DataFrame, only_if: Column | str | N
     logic: where it is FALSE or NULL the row stays.  Duplicate keys change
     nothing and duplicate rows all stay or all go.
     """
-    k = _as_keys(keys)
-    cond = reference_match(df, column, KEY)
+    k = as_keys(keys)
+    cond = key_match(df, column, k)
     if only_if is not None:
         cond = cond & predicate(only_if)
     return df.join(k, cond, "left_anti")
@@ -40,16 +36,20 @@ def prune_in_place(df: DataFrame, column: str, keys: DataFrame, only_if: Column
     The join needs the bare column.  Rows without a reference always stay, so
     they pass beside the join and cannot pile up in one of its tasks.
     """
+    k = as_keys(keys)
+    if BLOCK in k.columns:  # sent to every task, so nothing is shuffled anyway
+        return prune(df, column, k, only_if)
     cond = F.col(column) == F.col(KEY)
     if only_if is not None:
         cond = cond & predicate(only_if)
-    linked = df.where(F.col(column).isNotNull()).join(_as_keys(keys), cond, "left_anti")
+    linked = df.where(F.col(column).isNotNull()).join(k, cond, "left_anti")
     return linked.unionAll(df.where(F.col(column).isNull()))
 
 
 def keep_only(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     """Rows whose ``column`` is in ``keys`` (a semi join)."""
-    return df.join(_as_keys(keys), reference_match(df, column, KEY), "left_semi")
+    k = as_keys(keys)
+    return df.join(k, key_match(df, column, k), "left_semi")
 
 
 def parent_keys_of_children(children: DataFrame, child_key: str, child_column: str, keys: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenantcut.functions.columns import is_true, reference_match, typed_lit
+from tenantcut.functions.columns import is_true, typed_lit
+from tenantcut.operators.keysets import BLOCK, as_keys, key_match
 
 
 def delete_where(df: DataFrame, pred: Column | str) -> DataFrame:
@@ -61,15 +62,17 @@ def remap_references(
     """Repoint references found in ``keys`` to the id ``to``; no row is added or dropped.
 
     ``keys`` is deduplicated before the left join so that a key listed twice
-    cannot duplicate rows.  NULL and unmatched references are untouched.
+    cannot duplicate rows; packed keys are distinct.  NULL and unmatched
+    references are untouched.
     """
-    first = keys.columns[0]
-    marks = keys.select(F.col(first).alias("__remap_key")).distinct().withColumn("__remap_hit", F.lit(True))
-    hit = F.col("__remap_hit").isNotNull()
+    marks = as_keys(keys)
+    if BLOCK not in marks.columns:
+        marks = marks.distinct()
+    hit = F.col(marks.columns[0]).isNotNull()
     if condition is not None:
         hit = hit & is_true(condition)
     ctype = df.schema[column].dataType
-    joined = df.join(marks, reference_match(df, column, "__remap_key"), "left")
+    joined = df.join(marks, key_match(df, column, marks), "left")
     return joined.select(
         *[
             F.when(hit, typed_lit(to, ctype)).otherwise(F.col(c)).alias(c) if c == column else F.col(c)

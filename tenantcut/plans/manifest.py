@@ -224,8 +224,8 @@ class Manifest:
         used = part.input_tables()
         return replace(part, columns={t: c for t, c in self.columns.items() if t in used and t != self.tenant_table})
 
-    def shared_paths(self, names=None) -> list[Path]:
-        """One path for each lookup that several steps of the (selected) tables need."""
+    def written_paths(self, names=None) -> list[Path]:
+        """One path for each lookup of the (selected) tables that needs a join or that several steps share."""
         uses: dict[tuple, list[Path]] = {}
         for n, steps in self.tables.items():
             if names is not None and n not in names:
@@ -234,7 +234,7 @@ class Manifest:
                 path = s.child_path if isinstance(s, PruneByChildren) else getattr(s, "path", None)
                 if path is not None:
                     uses.setdefault(lookup_of(path), []).append(path)
-        return [paths[0] for paths in uses.values() if len(paths) > 1]
+        return [paths[0] for paths in uses.values() if len(paths) > 1 or len(paths[0]) > 1]
 
     def check_order(self) -> None:
         """Row filters must precede value changes within a table."""

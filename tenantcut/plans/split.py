@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tenantcut.functions.columns import as_text, is_true, typed_lit
 from tenantcut.plans.parallel import run_all
+from tenantcut.operators.keysets import BROADCAST_BLOCKS, FEW_KEYS, pack_keys
 from tenantcut.operators.ownership import (
     attach_owners,
     foreign_for,
@@ -126,9 +127,17 @@ class _OneTenant:
         k = lookup_of(path)
         if k not in self._keys:
             keys = foreign_keys(self.tables, path, self.info.name, self.m.name_column)
-            self._keys[k] = materialize(keys, self.made) if k in self.shared else keys
+            self._keys[k] = self.written_keys(keys) if k in self.shared else keys
         return self._keys[k]
 
+    def written_keys(self, keys: DataFrame) -> DataFrame:
+        """A key set computed once, and sent to every task if it fits there, packed if need be."""
+        written = materialize(keys, self.made)
+        if written.count() <= FEW_KEYS:
+            return F.broadcast(written)
+        packed = materialize(pack_keys(written), self.made)
+        return F.broadcast(packed) if packed.count() <= BROADCAST_BLOCKS else written
+
     def table(self, name: str) -> DataFrame:
         df = self.tables[name]
         for i, step in enumerate(self.m.tables.get(name, ())):
@@ -247,7 +256,8 @@ def split_tenant(
     Fails before building any plan when the tenant is unknown, or when a
     selected table is judged by the tenant's type and that type is NULL.
     Tables without steps pass through unchanged.  With ``reuse``, key sets
-    that several steps share are computed once (see :func:`materialize`);
+    that need a join or that several steps share are computed once (see
+    :func:`materialize`) and sent to the tables, which are then not shuffled;
     use it when all copies will be written.  ``buckets`` names the column by
     which a table is stored (see :mod:`tenantcut.sources.buckets`); a prune on
     it then leaves the table where it lies.
@@ -257,7 +267,7 @@ def split_tenant(
     if manifest.needs_type(selected):
         plan.info.require_type()
     if reuse:
-        paths = manifest.shared_paths(selected)
+        paths = manifest.written_paths(selected)
         plan.shared = {lookup_of(p) for p in paths}
         run_all(lambda p=p: plan.keys(p) for p in paths)
     out = {n: plan.table(n) for n in selected}
