@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tenantcut.functions.columns import as_text, is_true, typed_lit
 from tenantcut.plans.parallel import run_all
-from tenantcut.operators.keysets import BROADCAST_BLOCKS, FEW_KEYS, pack_keys
+from tenantcut.operators.keysets import BITS, BROADCAST_BLOCKS, FEW_KEYS, attach_packed_owners, pack_keys, pack_owners
 from tenantcut.operators.ownership import (
     attach_owners,
     foreign_for,
@@ -326,6 +326,7 @@ class _AllTenants:
             if missing:
                 raise TenantTypeError(f"tenant {missing[0]!r} has no type; price rules cannot be judged")
         self._owners: dict[tuple, DataFrame] = {}
+        self._sent: dict[tuple, tuple[DataFrame, bool]] = {}
         self.made: list[str] = []
         self._offices: dict[int, dict[str, int]] = {}
         self.written = False
@@ -336,9 +337,30 @@ class _AllTenants:
         k = lookup_of(path)
         if k not in self._owners:
             owners = owner_names(self.tables, path, self.m.name_column, self.m.unique_keys)
-            self._owners[k] = materialize(owners, self.made) if self.written and len(path) > 1 else owners
+            if self.written and len(path) > 1:
+                owners = materialize(owners, self.made)
+                self._sent[k] = self.sent(owners)
+            self._owners[k] = owners
         return self._owners[k]
 
+    def sent(self, owners: DataFrame) -> tuple[DataFrame, bool]:
+        """A written owner map as tables are joined with it, and whether it is packed: sent to every task if it fits there."""
+        rows = owners.count()
+        if rows <= FEW_KEYS:
+            return F.broadcast(owners), False
+        packed = materialize(pack_owners(owners, self.all_names), self.made)
+        blocks, keys = packed.agg(F.count(F.lit(1)), F.sum(F.bit_count(BITS))).first()
+        # A key that comes twice gives two rows, which only the plain map does.
+        return (F.broadcast(packed), True) if blocks <= BROADCAST_BLOCKS and keys == rows else (owners, False)
+
+    def attach(self, df: DataFrame, column: str, path, lo: str, hi: str) -> DataFrame:
+        """``df`` with the owner bounds that ``column`` leads to."""
+        owners = self.owners(path)
+        owners, packed = self._sent.get(lookup_of(path), (owners, False))
+        if packed:
+            return attach_packed_owners(df, column, owners, self.all_names, lo, hi)
+        return attach_owners(df, column, owners, lo, hi)
+
     def child_owners(self, s: PruneByChildren) -> DataFrame:
         k = ("children", s.children, s.child_key, tuple(s.child_path))
         if k not in self._owners:
@@ -428,7 +450,7 @@ class _AllTenants:
             elif isinstance(s, Prune):
                 lo, hi = f"__lo{i}", f"__hi{i}"
                 i += 1
-                df = attach_owners(df, s.path[0].column, self.owners(s.path), lo, hi)
+                df = self.attach(df, s.path[0].column, s.path, lo, hi)
                 if s.only_if is not None:
                     subject = is_true(s.only_if)
                     los.append(F.when(subject, F.col(lo)))
@@ -448,7 +470,7 @@ class _AllTenants:
             elif isinstance(s, Remap):
                 lo, hi = f"__rlo{i}", f"__rhi{i}"
                 i += 1
-                df = attach_owners(df, s.column, self.owners(s.path), lo, hi)
+                df = self.attach(df, s.column, s.path, lo, hi)
                 remaps.append((s, lo, hi))
         lo_c = None if not los else los[0] if len(los) == 1 else F.least(*los)
         hi_c = None if not his else his[0] if len(his) == 1 else F.greatest(*his)
@@ -605,15 +627,16 @@ def split_all(
 
     With ``reuse``, every owner map that needs a join is computed once and
     written (see :func:`materialize`) before the tables are planned.  Besides
-    sharing the work, the written maps carry their real size, so Spark
-    broadcasts the small ones (staff, departments) and shuffles only for the
-    large ones (orders); an unwritten chain of inner joins is estimated at
-    the product of its inputs and would be shuffled.
+    sharing the work, the written maps have a known size: they are sent to the
+    tables, large ones (orders) packed, and the tables are not shuffled unless
+    a map is too large even so.  An unwritten chain of inner joins is
+    estimated at the product of its inputs and would be shuffled.
     """
     selected = list(tables) if names is None else list(names)
     plan = _AllTenants(tables, manifest, tenants, app_names, selected)
     if lookups_from is not None:
         plan._owners.update(lookups_from.plan._owners)
+        plan._sent.update(lookups_from.plan._sent)
         plan.written = lookups_from.plan.written
     if reuse:
         plan.written = True
