@@ -9,7 +9,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenantcut.operators.keysets import pack_keys, without_packed
 from tenantcut.plans.parallel import run_all
+from tenantcut.session import materialize
 
 
 @dataclass(frozen=True)
@@ -76,8 +78,10 @@ def find_orphans(
     return reduce(DataFrame.unionByName, parts)
 
 
-#: Targets of at most so many rows are sent to every task as keys (about 16 MB); larger ones are joined by shuffle.
+#: Targets of at most so many rows are sent to every task as keys (about 16 MB); larger ones are packed.
 BROADCAST_KEYS = 500_000
+#: The packed keys of larger targets are sent to every task up to so many rows in all (about 200 MB).
+SENT_BLOCKS = 2_000_000
 
 
 def measured_rows(tables: Mapping[str, DataFrame], names: Iterable[str]) -> dict[str, int]:
@@ -89,14 +93,26 @@ def measured_rows(tables: Mapping[str, DataFrame], names: Iterable[str]) -> dict
 def unmatched(links: DataFrame, keys: Sequence[tuple[DataFrame, int]], on: Sequence[str]) -> DataFrame:
     """``links`` without a partner in any of ``keys``, tables with the columns ``on`` and a bound of their rows.
 
-    Small tables are sent to every task, so that links to them are settled
-    where they are read; the rest is shuffled once against the large ones.
+    The last column of ``on`` is a whole number.  Small tables are sent to
+    every task, and so are large ones with this number packed (see
+    :mod:`tenantcut.operators.keysets`), so that links to them are settled
+    where they are read.  Only links to tables that are too large even so are
+    shuffled.
     """
-    for sent in (True, False):
-        chosen = [df.select(*on) for df, rows in keys if (rows <= BROADCAST_KEYS) == sent]
-        if chosen:
-            found = reduce(DataFrame.unionByName, chosen)
-            links = links.join(F.broadcast(found) if sent else found, list(on), "left_anti")
+    *by, key = on
+    few = [df.select(*on) for df, rows in keys if rows <= BROADCAST_KEYS]
+    many = [df.select(key, *by) for df, rows in keys if rows > BROADCAST_KEYS]
+    if few:
+        links = links.join(F.broadcast(reduce(DataFrame.unionByName, few)), list(on), "left_anti")
+    packed = run_all(lambda df=df: materialize(pack_keys(df, by)) for df in many)
+    sent, shuffled, total = [], [], 0
+    for blocks, df in sorted(zip([df.count() for df in packed], packed, strict=True), key=lambda x: x[0]):
+        total += blocks
+        (sent if total <= SENT_BLOCKS else shuffled).append(df)
+    if sent:
+        links = without_packed(links, key, F.broadcast(reduce(DataFrame.unionByName, sent)), by)
+    if shuffled:
+        links = without_packed(links, key, reduce(DataFrame.unionByName, shuffled), by)
     return links
 
 
@@ -105,8 +121,8 @@ def find_orphans_at_once(
 ) -> DataFrame:
     """The rows of :func:`find_orphans` for many references, reading each table once as a child.
 
-    References to small tables are settled where they are read, by a broadcast
-    of the keys.  The others are shuffled once, as numbers.  ``at_most`` bounds
+    References are settled where they are read, by a broadcast of the keys,
+    as far as these fit into every task (see :func:`unmatched`).  ``at_most`` bounds
     the rows of the targets, for lazy tables whose count would cost their
     computation; others are counted.
     """

@@ -25,11 +25,19 @@ FEW_KEYS = 100_000
 BROADCAST_BLOCKS = 1_000_000
 
 
-def pack_keys(keys: DataFrame) -> DataFrame:
-    """``(__block, __bits)``: the distinct non-NULL keys of the first column, 64 neighbours to a row."""
-    found = keys.select(F.col(keys.columns[0]).cast("bigint").alias(KEY)).where(F.col(KEY).isNotNull())
+def pack_keys(keys: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``(*by, __block, __bits)``: the distinct non-NULL keys of the first column, 64 neighbours to a row."""
+    found = keys.select(*by, F.col(keys.columns[0]).cast("bigint").alias(KEY)).where(F.col(KEY).isNotNull())
     bit = F.expr(f"shiftleft(1L, CAST({KEY} & 63 AS int))")
-    return found.groupBy(F.shiftright(KEY, 6).alias(BLOCK)).agg(F.bit_or(bit).alias(BITS))
+    return found.groupBy(*by, F.shiftright(KEY, 6).alias(BLOCK)).agg(F.bit_or(bit).alias(BITS))
+
+
+def without_packed(df: DataFrame, column: str, packed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Rows of ``df`` whose ``column`` is NULL or not among the packed keys with the same ``by``."""
+    sets = packed.select(*[F.col(c).alias(f"__of_{c}") for c in by], BLOCK, BITS)
+    listed = F.getbit(F.col(BITS), F.col(column).bitwiseAND(F.lit(63)).cast("int")) == 1
+    same = [F.col(c) == F.col(f"__of_{c}") for c in by]
+    return df.join(sets, [*same, F.shiftright(column, 6) == F.col(BLOCK), listed], "left_anti")
 
 
 def _planes(names: Sequence[str]) -> dict[str, list[str]]:

@@ -64,27 +64,12 @@ from tenantcut.plans.manifest import (
     Remap,
 )
 from tenantcut.plans.stored import NAMES, NOT_FOR
-from tenantcut.session import remove_scratch, scratch_dir
+from tenantcut.session import materialize, remove_scratch
 
 
 # --------------------------------------------------------------------------- one tenant
 
 
-def materialize(df: DataFrame, made: list[str] | None = None) -> DataFrame:
-    """Compute a lookup once for several consumers.
-
-    The result is written as Parquet to a new folder under the session's
-    shared folder and read back, which also cuts its lineage: a lost executor
-    costs a re-read, not a recomputation from the inputs.  The folder is noted
-    in ``made`` and goes when the process ends, if not before.
-    """
-    path = scratch_dir(df.sparkSession, "lookup")
-    df.write.parquet(path)
-    if made is not None:
-        made.append(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 @dataclass
 class TenantSplit:
     """The lazy copy of every table for one tenant."""

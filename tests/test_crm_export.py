@@ -7,6 +7,7 @@ import pytest
 
 from tenantcut.jobs import crm
 from tenantcut.jobs.crm import full_migration, full_orphans, full_split_all, full_value_changes
+from tenantcut.operators import checks
 from tenantcut.operators.checks import Reference, find_orphans, find_orphans_at_once
 from tenantcut.presets.retail_crm import SETTINGS_OFF
 
@@ -131,3 +132,26 @@ def test_one_join_finds_the_same_orphans(spark):
     found = find_orphans_at_once(tables, references).collect()
     assert _sorted(found) == _sorted(find_orphans(tables, references).collect())
     assert _sorted(found) == [("lines", "a", 1, 1), ("lines", "a", 1, 1), ("lines", "b", 2, 8)]
+
+
+@pytest.mark.parametrize("blocks", [1000, 30, 0])
+def test_orphans_of_large_tables_are_found_without_shuffling_rows(spark, monkeypatch, blocks):
+    monkeypatch.setattr(checks, "BROADCAST_KEYS", 10)
+    monkeypatch.setattr(checks, "SENT_BLOCKS", blocks)
+    tables = {
+        "lines": spark.range(3000).selectExpr("id", "nullif(id - 70, 5) AS a", "CAST(id % 900 AS int) AS b", "id % 7 AS c"),
+        "heads": spark.range(2000).where("id % 3 > 0").unionAll(spark.range(9)),
+        "others": spark.range(800),
+        "few": spark.range(6),
+    }
+    references = [Reference("lines", "a", "heads"), Reference("lines", "b", "others"), Reference("lines", "c", "few")]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables beyond it
+    try:
+        found = find_orphans_at_once(tables, references)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        rows = _sorted(found.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert rows == _sorted(find_orphans(tables, references).collect())
+    assert ("hashpartitioning" in plan) == (blocks < 1000)
