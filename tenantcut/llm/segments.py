@@ -8,6 +8,7 @@ import zlib
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import compress, count
 
 import numpy as np
 import pyarrow as pa
@@ -22,25 +23,32 @@ _RUN = re.compile(r"\s\s|\0")
 _SEGMENT = re.compile(r" *[^ ]+(?:(?<=\s) +[^ ]+)*| +")
 
 #: A word of common Latin letters is always one piece of its text, which the merge rules take as it is;
-#: a comma or full stop that ends it is another piece.
-_PLAIN = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([,.]?)")
+#: ASCII marks that end it are another piece together, unless an apostrophe is among them.
+_PLAIN = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 #: Stand-ins that byte-level vocabularies use for bytes outside printable Latin-1, in ascending order.
 _PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 _BYTE_NAMES = dict(zip((b for b in range(256) if b not in _PRINTABLE), range(256, 512)))
 
-#: Distinct words that a worker remembers before it starts afresh.
+#: Distinct words that a worker remembers before it forgets those that came once.
 REMEMBERED = 600_000
 #: Words that are looked up together, which bounds the memory beside the remembered words.
 TOGETHER = 200_000
 
 
+def _single_spaced(text: str) -> bool:
+    """Whether white space is only single spaces and line ends; a quick test that spares most texts the search for runs."""
+    if any(pair in text for pair in ("  ", " \n", "\n ", "\n\n")):
+        return False
+    return text.replace("\n", "").isprintable()  # other white space and control characters are not
+
+
 def segments(text: str) -> list[str]:
     """Cut a text before single spaces and around single line ends.
 
     Tokenizers that split at white space never join the two sides of such a
     cut, so the ids of the parts are those of the whole text.
     """
-    if _RUN.search(text):
+    if not _single_spaced(text) and _RUN.search(text):
         return _SEGMENT.findall(text)
     return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0") if text else []
 
@@ -48,8 +56,8 @@ def segments(text: str) -> list[str]:
 class _Numbers(dict):
     """Numbers words in the order in which they are first asked for, and lists the new ones."""
 
-    def __init__(self):
-        super().__init__({None: 0})  # the end of a text
+    def __init__(self, known: Iterable[str | None] = (None,)):  # None is the end of a text
+        super().__init__(zip(known, count()))
         self.new: list[str] = []
 
     def __missing__(self, word: str) -> int:
@@ -74,33 +82,49 @@ class WordEncoder:
         # Whether a leading space belongs to the word and capitals count, as the vocabulary has it.
         sample = self.tokenizer.encode(" A", add_special_tokens=False).ids
         self.keeps_case = sample == [x.id for x in self.merge("\u0120A")]
-        self.marks = {mark: self.merge(mark)[0].id for mark in ",."}
-        self._forget()
+        self.number, self.marks = _Numbers(), {"": []}
+        self.ids, self.starts = array("i", [end_id]), array("q", [0, 1])
+        self.uses = np.zeros(0, dtype=np.int64)  # of each word since the last time that some were forgotten
 
     def _forget(self) -> None:
-        self.number = _Numbers()
-        self.ids, self.starts = array("i", [self.end_id]), array("q", [0, 1])
+        """Keep the words that came repeatedly, or none if they are too many."""
+        again = self.uses > 1
+        if again.sum() > REMEMBERED // 2:
+            again[:] = False
+        again[0] = True
+        starts = np.array(self.starts)
+        size = np.diff(starts)
+        self.ids = array("i", np.array(self.ids)[np.repeat(again, size)].tobytes())
+        self.starts = array("q", np.concatenate(([0], np.cumsum(size[again]))).astype(np.int64).tobytes())
+        self.number, self.marks = _Numbers(compress(self.number, again.tolist())), {"": []}
+        self.uses = np.zeros(0, dtype=np.int64)
+
+    def _mark_ids(self, marks: str) -> list[int]:
+        if marks not in self.marks:
+            self.marks[marks] = self.tokenizer.encode(marks, add_special_tokens=False).ids
+        return self.marks[marks]
 
     def _learn(self, words: list[str]) -> None:
         number, ids, starts = self.number, self.ids, self.starts
-        parts = [_PLAIN.fullmatch(word) for word in words]
-        others = [word for word, plain in zip(words, parts, strict=True) if not plain]
+        # Where the letters of a plain word end; numbers, because many live objects would keep Python's collector busy.
+        letters_end = [plain.end(1) if (plain := _PLAIN.fullmatch(word)) else 0 for word in words]
+        others = [word for word, end in zip(words, letters_end, strict=True) if not end]
         whole = iter(self.tokenizer.encode_batch_fast(others, add_special_tokens=False))
-        for plain in parts:
-            if not plain:
+        for word, end in zip(words, letters_end, strict=True):
+            if not end:
                 ids.extend(next(whole).ids)
                 starts.append(len(ids))
                 continue
-            letters, mark = plain.groups()
-            known = number.get(letters, len(starts)) if mark else len(starts)
+            letters, marks = word[:end], word[end:]
+            known = number.get(letters, len(starts)) if marks else len(starts)
             if known < len(starts) - 1:
                 ids.extend(ids[starts[known] : starts[known + 1]])
             else:
                 piece = letters if self.keeps_case else letters.lower().lstrip(" ")
                 name = piece.replace(" ", "\u0120") if piece.isascii() else piece.encode().decode("latin-1").translate(_BYTE_NAMES)
                 ids.extend([x.id for x in self.merge(name)])
-            if mark:
-                ids.append(self.marks[mark])
+            if marks:
+                ids.extend(self._mark_ids(marks))
             starts.append(len(ids))
 
     def encode(self, texts: Iterable[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -124,6 +148,9 @@ class WordEncoder:
         if self.number.new:
             self._learn(self.number.new)
             self.number.new = []
+        uses = np.bincount(numbers, minlength=len(self.number))
+        uses[: len(self.uses)] += self.uses
+        self.uses = uses
         starts = np.array(self.starts)
         first, size = starts[numbers], np.diff(starts)[numbers]
         total = np.cumsum(size)

@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_near_copies
-from tenantcut.llm import ngram_lm
+from tenantcut.llm import ngram_lm, segments
 from tenantcut.llm.components import component_roots
 from tenantcut.llm.exact_dedup import mark_copies
 from tenantcut.llm.fingerprints import fingerprint_texts, within_radius
@@ -118,6 +118,21 @@ def test_words_are_encoded_as_in_whole_texts():
         assert got == [encoder.tokenizer.encode(t, add_special_tokens=False).ids + [2] for t in texts]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_repeated_words_outlast_rare_ones(monkeypatch, name):
+    monkeypatch.setattr(segments, "REMEMBERED", 28)
+    encoder = WordEncoder(tokenizer(name), 2)
+    for i in range(20):  # made-up words, each in one text, between repeated ones
+        text = f"The tall übrig word.%%% x{i}y, Rare{'abcdefghij'[i % 10] * i}!! it's (so)\nword### word <|endoftext|>. a_b {i}\u00a0 end"
+        [(ids, sizes)] = encoder.encode([text, text, ""])
+        expected = [*encoder.tokenizer.encode(text, add_special_tokens=False).ids, 2]
+        assert ids.tolist() == [*expected, *expected, 2] and sizes.tolist() == [len(expected)] * 2 + [1]
+    encoder = WordEncoder(tokenizer(name), 2)
+    for text in (" tall tall rare", " " + " ".join("abcdefghijklmnopqrstuvwxyz"), " end"):
+        list(encoder.encode([text]))
+    assert " end" in encoder.number and " rare" not in encoder.number and " tall" in encoder.number
+
+
 def test_token_files_round_trip(spark, docs, rows):
     path = tempfile.mkdtemp(prefix="tokens-") + "/out"
     write_tokens(docs, path, tokenizer("word_bpe_49k.json"), 2)
